@@ -454,3 +454,13 @@ def write_symbol_histories_job(spark, data_dir, out_path: str | None = None):
     rows = H.history_rows(_bars(spark, data_dir))
     H.write_symbol_histories(rows, out_path or work_dir(spark, "histories"))
     return rows.drop("ts")
+
+
+# --------------------------------------------------------------------- cycle
+
+def hourly_cycle_job(spark, data_dir):
+    """One ingest -> history -> train -> forecast cycle over the given tables."""
+    from tidemark.plans.cycle import hourly_cycle
+
+    return _report(hourly_cycle(spark, _bars(spark, data_dir), read_table(spark, data_dir, "quote_payloads"),
+                                read_table(spark, data_dir, "watchlist"), work_dir(spark, "cycle")))

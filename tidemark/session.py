@@ -62,13 +62,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes a (small, reused) frame to the shared checkpoint folder so later
-    plans read it instead of recomputing its lineage.  Without a configured
-    folder the frame is returned as is and recomputed where reused."""
-    if configured_checkpoint_root(df.sparkSession) is None:
+    """Writes a (small, reused) frame as a table in the shared checkpoint
+    folder and returns it read back, which cuts its lineage: later plans and
+    counts read the written files.  Without a configured folder the frame is
+    returned as is and recomputed where reused."""
+    spark = df.sparkSession
+    if configured_checkpoint_root(spark) is None:
         return df
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
