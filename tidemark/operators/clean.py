@@ -25,11 +25,13 @@ def clean_rows(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "ts", *S.BAR_COLUMNS).filter(is_clean())
 
 
-def number_bars(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+def number_bars(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, with_stats: bool = False):
     """Clean bars with ``seq``, the 1-based position in the symbol's series
     ordered by ts, then open, high, low, close, volume; repeated rows keep
-    separate positions.  Also carries ``series_rows``."""
-    return number_series(clean_rows(bars), ["symbol"], list(S.SERIES_ORDER), micros("ts"), "seq", layout)
+    separate positions.  Also carries ``series_rows``.  With ``with_stats``
+    returns (frame, per-symbol stats)."""
+    return number_series(clean_rows(bars), ["symbol"], list(S.SERIES_ORDER), micros("ts"), "seq", layout,
+                         with_stats=with_stats)
 
 
 def clean_bars(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -10,25 +10,28 @@ from pyspark.sql import functions as F
 
 from tidemark import settings as S
 from tidemark.functions import micros, ratio_minus_one, utc_date
-from tidemark.operators.clean import clean_rows
+from tidemark.operators.clean import clean_rows, role_of
 from tidemark.operators.layout import DEFAULT_LAYOUT, SeriesLayout, bounded_windows, number_series
 from tidemark.session import join_small, materialize
 
 _SERIES_KEY = "_series"
 
 
-def pooled_series(bars: DataFrame, symbols: Sequence[str], layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per distinct time among the clean bars of ``symbols``: the row
-    greatest by (symbol, open, high, low, close, volume) supplies the close.
-    Returns ts, source_symbol, close, return_1, return_5 (on this series) and
-    _next_ts (the series' next time, null on the last row).
-
-    The series holds one row per context time, so it is small; it is written
-    to the checkpoint folder once and every later use reads that copy."""
-    rows = clean_rows(bars).filter(F.col("symbol").isin(*symbols))
-    best = rows.groupBy("ts").agg(F.max(F.struct("symbol", *S.BAR_COLUMNS)).alias("_best"))
-    series = best.select("ts", F.col("_best.symbol").alias("source_symbol"), F.col("_best.close").alias("close"),
-                         F.lit(0).alias(_SERIES_KEY))
+def context_series(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Both pooled context series in one pass, keyed by ``_series`` ('index'
+    or 'volatility'): one row per distinct time among the clean bars of the
+    role's symbols, supplied by the row greatest by (symbol, open, high, low,
+    close, volume).  Carries ts, source_symbol, close, return_1, return_5 (on
+    the pooled series) and _next_ts (the series' next time, null on the last
+    row).
+
+    A series holds one row per context time, so the result is small; it is
+    written to the checkpoint folder once and later uses read that copy."""
+    rows = clean_rows(bars).filter(F.col("symbol").isin(*S.CONTEXT_SYMBOLS))
+    rows = rows.withColumn(_SERIES_KEY, role_of("symbol"))
+    best = rows.groupBy(_SERIES_KEY, "ts").agg(F.max(F.struct("symbol", *S.BAR_COLUMNS)).alias("_best"))
+    series = best.select(_SERIES_KEY, "ts", F.col("_best.symbol").alias("source_symbol"),
+                         F.col("_best.close").alias("close"))
     numbered = number_series(series, [_SERIES_KEY], ["ts"], micros("ts"), "_rseq", layout)
     periods = S.CONTEXT_RETURN_PERIODS
 
@@ -37,25 +40,36 @@ def pooled_series(bars: DataFrame, symbols: Sequence[str], layout: SeriesLayout
         return out + [F.lead("ts", 1).over(w).alias("_next_ts")]
 
     out = bounded_windows(numbered, [_SERIES_KEY], "_rseq", max(periods), cols, layout, lookahead=1)
-    return materialize(out.select("ts", "source_symbol", "close", *[f"return_{n}" for n in periods], "_next_ts"))
+    return materialize(out.select(_SERIES_KEY, "ts", "source_symbol", "close",
+                                  *[f"return_{n}" for n in periods], "_next_ts"))
 
 
-def market_series(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Pooled market index series: ts, source_symbol, close, market_return_1/5
+def market_of(series: DataFrame) -> DataFrame:
+    """The market index series: ts, source_symbol, close, market_return_1/5
     (and the internal _next_ts)."""
-    s = pooled_series(bars, S.INDEX_SYMBOLS, layout)
+    s = series.filter(F.col(_SERIES_KEY) == "index")
     return s.select("ts", "source_symbol", "close", F.col("return_1").alias("market_return_1"),
                     F.col("return_5").alias("market_return_5"), "_next_ts")
 
 
-def volatility_series(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Pooled volatility series: ts, source_symbol, vix_close, vix_return_1/5
+def volatility_of(series: DataFrame) -> DataFrame:
+    """The volatility series: ts, source_symbol, vix_close, vix_return_1/5
     (and the internal _next_ts)."""
-    s = pooled_series(bars, S.VOLATILITY_SYMBOLS, layout)
+    s = series.filter(F.col(_SERIES_KEY) == "volatility")
     return s.select("ts", "source_symbol", F.col("close").alias("vix_close"),
                     F.col("return_1").alias("vix_return_1"), F.col("return_5").alias("vix_return_5"), "_next_ts")
 
 
+def market_series(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Pooled market index series of the stored bars."""
+    return market_of(context_series(bars, layout))
+
+
+def volatility_series(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Pooled volatility series of the stored bars."""
+    return volatility_of(context_series(bars, layout))
+
+
 def asof_join(left: DataFrame, right: DataFrame, right_ts_name: str, left_ts: str = "ts",
               until_day=None) -> DataFrame:
     """Left backward as-of join on time alone: each left row gets the right row

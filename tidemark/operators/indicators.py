@@ -109,3 +109,14 @@ def all_window_columns(w: WindowSpec, include_target: bool = True) -> list[Colum
     if include_target:
         cols.append(label_column(w))
     return cols
+
+
+def offset_columns(w: WindowSpec, include_target: bool = True) -> list[Column]:
+    """The window columns that read single earlier or later rows (cheap
+    offset frames): lags, returns, momentum, true range, close change and,
+    with ``include_target``, the label."""
+    cols = lag_columns(w) + return_columns(w) + momentum_columns(w)
+    cols += [true_range_column(w), close_delta_column(w)]
+    if include_target:
+        cols.append(label_column(w))
+    return cols

@@ -56,13 +56,15 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def number_series(df: DataFrame, keys: Sequence[str], order: Sequence, position: Column,
-                  out: str = "seq", layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+                  out: str = "seq", layout: SeriesLayout = DEFAULT_LAYOUT, with_stats: bool = False):
     """Adds ``out``, the 1-based position of each row in its key's order, and
     ``series_rows``, the key's row count.
 
     ``order`` is the full sort order (column names or sort expressions) and
     ``position`` a non-null numeric column that never decreases along it
-    (for example the microseconds of the first order column)."""
+    (for example the microseconds of the first order column).  With
+    ``with_stats`` it returns (frame, stats), stats being the small written
+    table of one row per key with its ``series_rows``."""
     keys = list(keys)
     d = df.withColumn("_position_key", position)
     stats = (
@@ -98,7 +100,16 @@ def number_series(df: DataFrame, keys: Sequence[str], order: Sequence, position:
     # are one row per cell, so this join moves only the small side.
     out_df = numbered.join(offsets, on=keys + ["_cell"], how="inner")
     out_df = out_df.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-    return out_df.drop("_position_key", "_lo", "_width", "_cell", "_local", "_offset")
+    out_df = out_df.drop("_position_key", "_lo", "_width", "_cell", "_local", "_offset")
+    if with_stats:
+        return out_df, stats.select(*_cols(keys), F.col(SERIES_ROWS))
+    return out_df
+
+
+def long_series(stats: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Keys whose series span more than one chunk (from ``number_series``
+    stats): the only ones whose recurrences need carried start states."""
+    return stats.filter(F.col(SERIES_ROWS) > layout.chunk_rows)
 
 
 def with_chunks(df: DataFrame, seq: str, halo: int, layout: SeriesLayout = DEFAULT_LAYOUT,

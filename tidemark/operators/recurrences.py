@@ -28,6 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidemark import settings as S
 from tidemark.operators.layout import CHUNK, HALO, SERIES_ROWS, SeriesLayout, DEFAULT_LAYOUT, with_chunks
+from tidemark.operators.rolling import ROLLING_OUTPUTS, rolling_columns
 
 SIGNAL_ALPHA = 2.0 / (S.MACD_SIGNAL + 1)
 
@@ -202,18 +203,39 @@ def chunk_start_states(df: DataFrame, keys: Sequence[str], seq: str,
     return _fold_starts(_chunk_summaries(chunked, keys, seq, key_types), keys, key_types)
 
 
-def add_recurrences(windowed: DataFrame, starts: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+def add_recurrences(windowed: DataFrame, starts: DataFrame | None, keys: Sequence[str], seq: str,
+                    rolling: bool = False) -> DataFrame:
     """Step 3: adds the recurrence outputs to rows that carry ``_chunk``,
     ``close``, ``close_delta`` (close minus previous close, null at the first
-    row) and ``true_range``.  Rows of one chunk are processed together."""
-    d = windowed.join(starts, on=list(keys) + [CHUNK], how="left")
-    in_fields = [f for f in d.schema.fields if not f.name.startswith("_start_")]
-    out_schema = StructType(in_fields + [StructField(n, DoubleType(), True) for n in OUTPUTS])
+    row) and ``true_range``; ``starts`` (None when every series fits in one
+    chunk) gives the carried start states.  Rows of one chunk are processed
+    together.  With ``rolling`` the rows also carry the chunk's look-back halo
+    (``_halo``), the rolling-frame statistics are added too, and halo rows
+    are dropped."""
+    d = windowed
+    if starts is not None:
+        d = d.join(starts, on=list(keys) + [CHUNK], how="left")
+    else:
+        d = d.withColumns({f"_start_{s}": F.lit(None).cast("double") for s in STATES})
+    new_cols = list(OUTPUTS) + (list(ROLLING_OUTPUTS) if rolling else [])
+    in_fields = [f for f in d.schema.fields if not f.name.startswith("_start_") and f.name != HALO]
+    out_schema = StructType(in_fields + [StructField(n, DoubleType(), True) for n in new_cols])
     out_names = [f.name for f in out_schema.fields]
     start_cols = [f"_start_{s}" for s in STATES]
+    has_halo = HALO in d.columns
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(seq)
+        roll = {}
+        if rolling:
+            roll = rolling_columns(pdf["close"].to_numpy(dtype="float64"), pdf["high"].to_numpy(dtype="float64"),
+                                   pdf["low"].to_numpy(dtype="float64"), pdf[seq].to_numpy())
+        if has_halo:
+            own = ~pdf[HALO].to_numpy(dtype=bool)
+            roll = {k: v[own] for k, v in roll.items()}
+            pdf = pdf[own]
+        if pdf.empty:
+            return pd.DataFrame(columns=out_names)
         s = pdf[seq].to_numpy()
         first = pdf.iloc[0]
         if int(first[CHUNK]) == 0:
@@ -223,11 +245,12 @@ def add_recurrences(windowed: DataFrame, starts: DataFrame, keys: Sequence[str],
         states = run_states(pdf["close"].to_numpy(dtype="float64"), pdf["close_delta"].to_numpy(dtype="float64"),
                             pdf["true_range"].to_numpy(dtype="float64"), s, start)
         res = outputs_from_states(states, s)
+        res.update(roll)
         pdf = pdf.drop(columns=start_cols)
-        for name in OUTPUTS:
+        for name in new_cols:
             pdf[name] = res[name]
         return pdf[out_names]
 
     out = d.groupBy(*keys, CHUNK).applyInPandas(run, out_schema)
-    return out.select(*[F.when(~F.isnan(F.col(n)), F.col(n)).alias(n) if n in OUTPUTS else F.col(f"`{n}`")
+    return out.select(*[F.when(~F.isnan(F.col(n)), F.col(n)).alias(n) if n in new_cols else F.col(f"`{n}`")
                         for n in out_names])

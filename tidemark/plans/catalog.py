@@ -19,8 +19,8 @@ from tidemark import settings as S
 from tidemark.functions import micros, round_doubles, utc_date
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import clean_bars, is_clean, is_tradable, number_bars
-from tidemark.operators.context import (asof_join, attach_context, last_day, market_series,
-                                        volatility_series)
+from tidemark.operators.context import (asof_join, attach_context, context_series, last_day, market_of,
+                                        market_series, volatility_of, volatility_series)
 from tidemark.operators.layout import CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows
 from tidemark.operators.recurrences import add_recurrences, chunk_start_states
 from tidemark.plans import histories as H
@@ -28,7 +28,7 @@ from tidemark.plans import ingest as G
 from tidemark.plans import reports as R
 from tidemark.plans import screens as SC
 from tidemark.plans import training as T
-from tidemark.plans.features import build_features, labelled_rows, latest_feature_rows
+from tidemark.plans.features import build_features, labelled_rows, latest_feature_rows, recurrence_starts
 from tidemark.session import checkpoint_root, work_dir
 from tidemark.sources import histories as HS
 from tidemark.sources import payloads as P
@@ -166,10 +166,10 @@ def calendar_cycles_job(spark, data_dir):
 
 def recurrence_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Clean bars with true_range and the exponentially smoothed indicators."""
-    numbered = number_bars(bars, layout)
+    numbered, stats = number_bars(bars, layout, with_stats=True)
     windowed = bounded_windows(numbered, ["symbol"], "seq", 1,
                                lambda w: [I.true_range_column(w), I.close_delta_column(w)], layout, keep_chunk=True)
-    starts = chunk_start_states(numbered, ["symbol"], "seq", layout)
+    starts = recurrence_starts(numbered, stats, layout)
     return add_recurrences(windowed, starts, ["symbol"], "seq").drop(CHUNK, "close_delta")
 
 
@@ -227,8 +227,9 @@ def volatility_series_job(spark, data_dir):
 def _matched(bars: DataFrame) -> DataFrame:
     clean = clean_bars(bars).select(*KEYS)
     until = last_day(bars)
-    out = asof_join(clean, market_series(bars).select("ts", "_next_ts"), "market_ts", until_day=until)
-    return asof_join(out, volatility_series(bars).select("ts", "_next_ts"), "vix_ts", until_day=until)
+    series = context_series(bars)
+    out = asof_join(clean, market_of(series).select("ts", "_next_ts"), "market_ts", until_day=until)
+    return asof_join(out, volatility_of(series).select("ts", "_next_ts"), "vix_ts", until_day=until)
 
 
 def asof_context_job(spark, data_dir):
@@ -239,7 +240,8 @@ def asof_context_job(spark, data_dir):
 def context_features_job(spark, data_dir):
     """Market and volatility returns and level as of each clean bar."""
     bars = _bars(spark, data_dir)
-    d = attach_context(clean_bars(bars).select(*KEYS), market_series(bars), volatility_series(bars),
+    series = context_series(bars)
+    d = attach_context(clean_bars(bars).select(*KEYS), market_of(series), volatility_of(series),
                        until_day=last_day(bars))
     return _report(d.select(*KEYS, *S.MARKET_COLUMNS, *S.VOLATILITY_COLUMNS))
 

@@ -9,24 +9,37 @@ from tidemark import settings as S
 from tidemark.functions import finite_or_null
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import is_tradable, number_bars
-from tidemark.operators.context import attach_context, last_day, market_series, volatility_series
-from tidemark.operators.layout import CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows
+from tidemark.operators.context import attach_context, context_series, last_day, market_of, volatility_of
+from tidemark.operators.layout import (CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows, chunk_window,
+                                      long_series, with_chunks)
+from tidemark.session import join_small
 from tidemark.operators.recurrences import add_recurrences, chunk_start_states
 
 KEY_COLUMNS = ("symbol", "seq", "ts")
 
 
+def recurrence_starts(numbered: DataFrame, stats: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT):
+    """Carried start states for series longer than one chunk, or None when
+    every series fits in one chunk (read from the small numbering stats)."""
+    long = long_series(stats, layout).select("symbol")
+    if long.limit(1).count() == 0:
+        return None
+    return chunk_start_states(join_small(numbered, long, on="symbol"), ["symbol"], "seq", layout)
+
+
 def indicator_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, include_target: bool = True,
-                    numbered: DataFrame | None = None) -> DataFrame:
+                    numbered: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Clean bars with every per-symbol indicator (no context, no calendar).
-    Also carries ``true_range``."""
-    numbered = number_bars(bars, layout) if numbered is None else numbered
+    Also carries ``true_range``.  One shuffle by (symbol, chunk) serves the
+    offset windows and the grouped pass of rolling frames and recurrences."""
+    if numbered is None:
+        numbered, stats = number_bars(bars, layout, with_stats=True)
     lookahead = 1 if include_target else 0
-    windowed = bounded_windows(numbered, ["symbol"], "seq", S.MAX_LOOKBACK,
-                               lambda w: I.all_window_columns(w, include_target), layout,
-                               keep_chunk=True, lookahead=lookahead)
-    starts = chunk_start_states(numbered, ["symbol"], "seq", layout)
-    return add_recurrences(windowed, starts, ["symbol"], "seq").drop(CHUNK, "close_delta")
+    chunked = with_chunks(numbered, "seq", S.MAX_LOOKBACK, layout, lookahead)
+    windowed = chunked.select("*", *I.offset_columns(chunk_window(["symbol"], "seq"), include_target))
+    starts = recurrence_starts(numbered, stats, layout)
+    out = add_recurrences(windowed, starts, ["symbol"], "seq", rolling=True)
+    return out.drop(CHUNK, "close_delta")
 
 
 def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesLayout = DEFAULT_LAYOUT,
@@ -35,11 +48,12 @@ def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesL
     ``include_target``, target_return.  Context symbols stay in the output
     unless ``only_tradable`` (they still feed the context series).
     Non-finite values come out as null."""
-    numbered = number_bars(bars, layout)
+    numbered, stats = number_bars(bars, layout, with_stats=True)
     if only_tradable:
         numbered = numbered.filter(is_tradable("symbol"))
-    ind = indicator_frame(bars, layout, include_target, numbered=numbered)
-    ctx = attach_context(ind, market_series(bars, layout), volatility_series(bars, layout), layout,
+    ind = indicator_frame(bars, layout, include_target, numbered=numbered, stats=stats)
+    series = context_series(bars, layout)
+    ctx = attach_context(ind, market_of(series), volatility_of(series), layout,
                          keep_match_ts=keep_match_ts, until_day=last_day(bars))
     ctx = ctx.select("*", *I.calendar_columns("ts"))
     cols = [F.col(c) for c in KEY_COLUMNS]
