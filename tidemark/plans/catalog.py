@@ -32,14 +32,16 @@ from tidemark.plans.features import build_features, labelled_rows, latest_featur
 from tidemark.session import checkpoint_root, work_dir
 from tidemark.sources import histories as HS
 from tidemark.sources import payloads as P
-from tidemark.sources.tables import read_table, table_path, validate_bars_table
+from tidemark.sources.tables import read_bars, read_table, table_path, validate_bars_table
 
 DECIMALS = 6
 KEYS = ["symbol", "seq", "ts"]
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bars")
+    """The stored bars, after the table check (absent, empty or missing a
+    required column stops the job)."""
+    return read_bars(spark, table_path(data_dir, "bars"))
 
 
 def _report(df: DataFrame) -> DataFrame:

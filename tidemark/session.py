@@ -41,10 +41,13 @@ def configured_checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``; when it
+    is unset, a folder inside the session's warehouse (shared storage on a
+    cluster) is used."""
     root = configured_checkpoint_root(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that store results need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tidemark_work"
     return root
 
 

@@ -49,8 +49,20 @@ class BarTableError(RuntimeError):
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """The stored bar table, after checking it; dependent jobs stop here when
-    the table is absent, empty or lacks a required column."""
+    the table is absent, empty or lacks a required column.  The symbol column
+    is always read as text, so partition folders such as ``symbol=0700`` keep
+    their leading zeros."""
     check = validate_bars_table(spark, path).first()
     if not check["ok"]:
         raise BarTableError(f"bar table {path} unusable: rows={check['rows']} missing={check['missing']}")
-    return spark.read.parquet(path)
+    df = spark.read.parquet(path)
+    return df.withColumn("symbol", F.col("symbol").cast("string"))
+
+
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replaces a stored table (the combined bars or a prepared training
+    table) with ``df``; CSV is written with a header for exchange."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.format(fmt).save(path)
