@@ -260,6 +260,15 @@ def feature_null_profile_job(spark, data_dir):
     return R.feature_null_profile(build_features(_bars(spark, data_dir), include_target=False))
 
 
+def latest_indicators_job(spark, data_dir):
+    """Each tradable symbol's latest clean bar with its close, one-bar return,
+    20-row z-score, 14-row RSI and MACD histogram: a snapshot of where every
+    series stands."""
+    latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
+    return _report(latest.select("symbol", "seq", "ts", "close", "return_1", "zscore_20", "rsi_14",
+                                 "macd_histogram"))
+
+
 def latest_rsi_screen_job(spark, data_dir):
     """Tradable symbols whose latest RSI(14) is overbought or oversold."""
     latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
