@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -313,8 +314,14 @@ def baseline_holdout_metrics_job(spark, data_dir):
 
 
 def readiness_report_job(spark, data_dir):
-    """Whether the stored bars are ready for training and for scoring."""
-    bars = _bars(spark, data_dir)
+    """Whether the stored bars are ready for training and for scoring; an
+    absent or empty table reports zeros and false flags."""
+    try:
+        bars = read_table(spark, data_dir, "bars")
+    except AnalysisException:
+        return spark.createDataFrame([(0, 0, 0, 0, 0, len(S.FEATURE_COLUMNS), False, False)], READINESS_SCHEMA)
+    if bars.limit(1).count() == 0:
+        return spark.createDataFrame([(0, 0, 0, 0, 0, len(S.FEATURE_COLUMNS), False, False)], READINESS_SCHEMA)
     base = bars.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")).first()
     clean = bars.filter(is_clean()).agg(
         F.count(F.lit(1)).alias("clean_rows"),
