@@ -4,7 +4,6 @@ falling and zero closes."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import number_bars

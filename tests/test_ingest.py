@@ -4,7 +4,6 @@ against a direct sequential replay of the rules."""
 import json
 from datetime import datetime, timedelta, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import ingest as G

@@ -1,10 +1,7 @@
 """Streams equal the batch jobs across micro-batch splits and restarts."""
 
-import json
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
-
 from tidemark.plans.reports import high_water_marks
 from tidemark.streaming import ingest as IS
 from tidemark.streaming import marks as MS

@@ -3,8 +3,6 @@ backward as-of join that attaches them to every bar."""
 
 from __future__ import annotations
 
-from typing import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import settings as S
-from tidemark.functions import micros, round_doubles, utc_date
+from tidemark.functions import round_doubles
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import clean_bars, is_clean, is_tradable, number_bars
 from tidemark.operators.context import (asof_join, attach_context, context_series, last_day, market_of,
                                         market_series, volatility_of, volatility_series)
 from tidemark.operators.layout import CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows
-from tidemark.operators.recurrences import add_recurrences, chunk_start_states
+from tidemark.operators.recurrences import add_recurrences
 from tidemark.plans import histories as H
 from tidemark.plans import ingest as G
 from tidemark.plans import reports as R
