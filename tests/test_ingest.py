@@ -130,6 +130,7 @@ def test_run_appends_equal_sequential_replay(spark):
     def vals(*hours):
         return [value(f"2027-01-04 {h:02d}:30:00", 10 + h) for h in hours]
 
+    # Made-up collection runs.
     rows = [
         (1, "AAPL", run(0), body(vals(14, 13))),
         (2, "VIX", run(0), body(vals(14))),

@@ -38,6 +38,7 @@ def test_ingest_stream_equals_any_split(spark, scratch_dir):
         vals = [value(f"2027-01-04 {h:02d}:30:00", 10 + h) for h in hours]
         return (fid, sym, t, t, t, t + timedelta(minutes=landed), body(vals))
 
+    # Made-up landed payloads: overlapping polls, a failed required symbol and a double delivery.
     rows = [payload(1, "AAPL", (14, 13), 1), payload(2, "AAPL", (15, 14), 2),
             (3, "MSFT", t, t, t, t + timedelta(minutes=3), body([])),
             payload(4, "AAPL", (16, 15), 4), payload(4, "AAPL", (16, 15), 4), payload(5, "NEW", (12,), 5)]
