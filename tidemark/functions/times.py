@@ -29,9 +29,15 @@ def micros(ts) -> Column:
     return F.unix_micros(_col(ts))
 
 
+def _wall(us: Column) -> Column:
+    # Microseconds after 1970-01-01 00:00 as a wall-clock TIMESTAMP_NTZ; no
+    # session time zone takes part.
+    return F.timestamp_add("MICROSECOND", us, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def utc_wall(ts) -> Column:
     """The instant's UTC wall-clock time as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return _wall(micros(ts))
 
 
 def utc_date(ts) -> Column:
@@ -73,7 +79,5 @@ def berlin_offset_hours(ts) -> Column:
 def berlin_text(ts) -> Column:
     """Europe/Berlin wall time with its offset, 'YYYY-MM-DD HH:MM:SS+HH:MM'."""
     hours = berlin_offset_hours(ts)
-    local = F.timestamp_micros(F.floor(micros(ts) / 1_000_000) * 1_000_000 + hours * F.lit(3_600_000_000))
-    text = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), local.cast("timestamp_ntz")),
-                         "yyyy-MM-dd HH:mm:ss")
-    return F.concat(text, F.lit("+0"), hours.cast("string"), F.lit(":00"))
+    local = _wall(F.floor(micros(ts) / 1_000_000) * 1_000_000 + hours * F.lit(3_600_000_000))
+    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit("+0"), hours.cast("string"), F.lit(":00"))
