@@ -53,3 +53,16 @@ def key_ranges(df: DataFrame, key: str, size: Column, target: int) -> tuple[list
     cuts = df.agg(F.percentile_approx(key, F.array(*map(F.lit, steps)), max(10_000, 20 * parts))).first()[0]
     cuts = sorted(set(cuts or []))
     return cuts, len(cuts) + 1
+
+
+def range_of(key: Column, cuts: list[int]) -> Column:
+    """The number of ascending ``cuts`` at or below a key; 0 for a null key.
+    Looks among the first cuts of blocks, then within one block."""
+    if not cuts:
+        return F.lit(0)
+    step = max(1, int(len(cuts) ** 0.5))
+    blocks = [cuts[i:i + step] for i in range(0, len(cuts), step)]
+    below = lambda array: F.size(F.filter(array, lambda c: c <= key))
+    block = below(F.lit([b[0] for b in blocks]).cast("array<long>"))
+    inside = below(F.element_at(F.array(*[F.lit(b).cast("array<long>") for b in blocks]), block))
+    return F.when(key.isNull() | (key < cuts[0]), F.lit(0)).otherwise((block - 1) * step + inside)
