@@ -25,6 +25,7 @@ from tidemark.llm.components import components
 from tidemark.llm.frames import map_batches, stored
 
 MARGIN = 1e-6  # added to distance bounds for rounding
+ROUNDING = 1e-5  # allowed to single-precision cosines in these bounds
 TOP_CELLS = 256
 
 
@@ -72,22 +73,23 @@ def cover_tree(units: np.ndarray, least_radius: float) -> tuple[np.ndarray, list
 def close_pairs(a: np.ndarray, tree_a: list[Level], b: np.ndarray, tree_b: list[Level], cosine: float) -> np.ndarray:
     """Rows (i, j) of all vectors of two trees with at least this cosine."""
     limit = np.sqrt(2 - 2 * cosine) + MARGIN
+    small_a, small_b = a.astype(np.float32), b.astype(np.float32)
     pairs = np.zeros((1, 2), int)
-    for depth in range(1, len(tree_a)):
-        above, below = (tree_a[depth - 1], tree_b[depth - 1]), (tree_a[depth], tree_b[depth])
-        last, kept = depth == len(tree_a) - 1, []
+    for above, below, over, under in zip(tree_a, tree_a[1:], tree_b, tree_b[1:]):
+        kept = [np.zeros((0, 2), int)]
         for p, q in pairs:
-            i = np.arange(above[0].first[p], above[0].last[p])
-            j = np.arange(above[1].first[q], above[1].last[q])
-            near = a[below[0].centres[i]] @ b[below[1].centres[j]].T
-            if last:
-                hit = near >= cosine
-            else:
-                hit = np.sqrt(np.maximum(0, 2 - 2 * near)) <= limit + below[0].reach[i][:, None] + below[1].reach[j]
-            x, y = np.nonzero(hit)
-            kept.append(np.column_stack([i[x], j[y]]))
-        pairs = np.concatenate(kept) if kept else np.zeros((0, 2), int)
-    return pairs
+            i, j = np.arange(above.first[p], above.last[p]), np.arange(over.first[q], over.last[q])
+            near = small_a[below.centres[i]] @ small_b[under.centres[j]].T
+            # Rows against the widest centre of the other tree, then the few pairs left exactly.
+            widest = np.minimum(2, limit + below.reach[i] + under.reach[j].max())
+            x, y = np.nonzero(near >= (1 - widest**2 / 2 - ROUNDING).astype(np.float32)[:, None])
+            bound = np.minimum(2, limit + below.reach[i[x]] + under.reach[j[y]])
+            fits = near[x, y] >= 1 - bound**2 / 2 - ROUNDING
+            kept.append(np.column_stack([i[x[fits]], j[y[fits]]]))
+        pairs = np.concatenate(kept)
+    parts = np.array_split(pairs, len(pairs) // 50_000 + 1)
+    exact = np.concatenate([np.einsum("ij,ij->i", a[p[:, 0]], b[p[:, 1]]) for p in parts])
+    return pairs[exact >= cosine]
 
 
 def spanning(n: int, pairs: np.ndarray) -> np.ndarray:
