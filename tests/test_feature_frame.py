@@ -5,7 +5,6 @@ its null profile shows the warm-up rows."""
 import pytest
 
 from tidemark import settings as S
-from tidemark.functions import round_doubles
 from tidemark.plans import catalog
 from tidemark.plans.features import build_features
 
@@ -19,7 +18,7 @@ JOBS = ["close_lags", "bar_returns", "rolling_close_stats", "close_ema", "rsi",
 @pytest.fixture(scope="module")
 def frame(spark, mid_dir):
     f = build_features(spark.read.parquet(f"{mid_dir}/bars.parquet"))
-    return round_doubles(f, 6).toPandas()
+    return f.toPandas().round(6)
 
 
 def test_feature_order(frame):
@@ -41,3 +40,12 @@ def test_null_profile(spark, mid_dir):
     sizes = [r["count"] for r in clean.groupBy("symbol").count().collect()]
     assert prof["close_lag_50"]["nulls"] == sum(min(n, 50) for n in sizes)
     assert prof["open"]["nulls"] == 0
+
+
+def test_equal_closes_deviate_by_exactly_nothing():
+    import numpy as np
+    from tidemark.operators.rolling import rolling_columns
+
+    close = np.full(40, 10.1)
+    got = rolling_columns(close, close, close, np.arange(1, 41))
+    assert (got["rolling_std_20"][19:] == 0).all() and np.isnan(got["zscore_20"]).all()

@@ -168,3 +168,23 @@ def test_backfill_ranges(spark):
     assert utc(got["AAPL"]["range_start"]) == datetime(2027, 1, 4, 12, 30, tzinfo=timezone.utc)
     assert utc(got["NEW"]["range_start"]) == end - timedelta(days=30) and got["NEW"]["is_new"]
     assert utc(got["AAPL"]["range_end"]) == end
+
+
+def test_numbers_and_times_are_read_as_written(spark):
+    from tidemark.functions import parse_instant, parse_number
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([("12.5d", " 2026-01-05 14:30:00"), ("1f", "2026-01-05 14:30:00"), (" 1.5e2 ", "x")], "n string, t string")
+    got = rows.select(parse_number(F.col("n")).alias("n"), parse_instant("t").isNotNull().alias("t")).collect()
+    assert [tuple(r) for r in got] == [(None, False), (None, True), (150.0, False)]
+
+
+def test_a_second_ingest_into_a_store_adds_nothing(spark, small_dir, scratch_dir):
+    from tidemark.plans import catalog
+
+    store = f"{scratch_dir}/bars"
+    first = catalog.ingest_quotes_job(spark, small_dir, store).count()
+    assert first > 0 and spark.read.parquet(store).count() == first
+    assert catalog.ingest_quotes_job(spark, small_dir, store).count() == 0
+    assert spark.read.parquet(store).count() == first
+    assert spark.read.parquet(f"{store}-status").filter("reason is not null").count() > 0

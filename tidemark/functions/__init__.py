@@ -1,7 +1,7 @@
 """Column-level helpers: finite checks, safe ratios, UTC calendar parts,
 offset-aware time parsing and the text forms bars are stored and shown in."""
 
-from tidemark.functions.values import finite, finite_or_null, ratio, ratio_minus_one, round_doubles
+from tidemark.functions.values import finite, finite_or_null, parse_number, ratio, ratio_minus_one
 from tidemark.functions.times import (
     parse_instant,
     utc_wall,
@@ -16,7 +16,7 @@ from tidemark.functions.times import (
 from tidemark.functions.text import money_text, percent_text
 
 __all__ = [
-    "finite", "finite_or_null", "ratio", "ratio_minus_one", "round_doubles",
+    "finite", "finite_or_null", "ratio", "ratio_minus_one", "parse_number",
     "parse_instant", "utc_wall", "utc_date", "utc_weekday", "utc_month", "utc_text",
     "berlin_offset_hours", "berlin_text", "micros", "money_text", "percent_text",
 ]

@@ -5,7 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' with an optional written offset '+HH:MM' / '-HH:MM'.
-INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})([+-]\d{2}:\d{2})?$"
+INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})([+-]\d{2}:\d{2})?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -17,7 +17,7 @@ def _col(c):
 def parse_instant(text) -> Column:
     """Text to an instant: a written offset is honoured, none means UTC, any
     other form is null.  Each row is parsed on its own."""
-    text = F.trim(_col(text))
+    text = _col(text)
     local = F.regexp_extract(text, INSTANT_PATTERN, 1)
     offset = F.regexp_extract(text, INSTANT_PATTERN, 2)
     iso = F.concat(local, F.coalesce(F.nullif(offset, F.lit("")), F.lit("+00:00")))

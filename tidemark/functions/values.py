@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+# A decimal number, optionally with an exponent and white space around it.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -31,12 +34,6 @@ def ratio_minus_one(a, b) -> Column:
     return ratio(a, b) - F.lit(1.0)
 
 
-def round_doubles(df: DataFrame, decimals: int = 6) -> DataFrame:
-    """Rounds every double column for reporting and clears negative zero."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append((F.round(F.col(f"`{field.name}`"), decimals) + F.lit(0.0)).alias(field.name))
-        else:
-            cols.append(F.col(f"`{field.name}`"))
-    return df.select(*cols)
+def parse_number(text: Column) -> Column:
+    """Decimal text as a double; any other text, such as ``12.5d``, is null."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))

@@ -25,11 +25,13 @@ def _frames(x: np.ndarray, n: int, stats: tuple[str, ...]) -> dict[str, np.ndarr
         w = view[start:start + BLOCK_ROWS]
         at = slice(start + n - 1, start + n - 1 + len(w))
         if "mean" in stats or "std" in stats:
-            m = w.mean(axis=1)
+            # Relative to the frame's first value, so equal values deviate by exactly 0.
+            d = w - w[:, :1]
+            m = d.mean(axis=1)
             if "mean" in stats:
-                out["mean"][at] = m
+                out["mean"][at] = w[:, 0] + m
             if "std" in stats:
-                d = w - m[:, None]
+                d = d - m[:, None]
                 out["std"][at] = np.sqrt(np.einsum("ij,ij->i", d, d) / (n - 1))
         if "max" in stats:
             out["max"][at] = w.max(axis=1)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import settings as S
-from tidemark.functions import round_doubles
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import clean_bars, is_clean, is_tradable, number_bars
 from tidemark.operators.context import (asof_join, attach_context, context_series, last_day, market_of,
@@ -30,12 +29,11 @@ from tidemark.plans import reports as R
 from tidemark.plans import screens as SC
 from tidemark.plans import training as T
 from tidemark.plans.features import build_features, labelled_rows, latest_feature_rows, recurrence_starts
-from tidemark.session import checkpoint_root, work_dir
+from tidemark.session import checkpoint_root, materialize, work_dir
 from tidemark.sources import histories as HS
 from tidemark.sources import payloads as P
-from tidemark.sources.tables import read_bars, read_table, table_path, validate_bars_table
+from tidemark.sources.tables import read_bars, read_if_present, read_table, table_path, validate_bars_table
 
-DECIMALS = 6
 KEYS = ["symbol", "seq", "ts"]
 
 
@@ -45,15 +43,11 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars(spark, table_path(data_dir, "bars"))
 
 
-def _report(df: DataFrame) -> DataFrame:
-    return round_doubles(df, DECIMALS)
-
-
 # ---------------------------------------------------------------- bar reports
 
 def clean_bars_job(spark, data_dir):
     """Clean bars with their position in the symbol's series."""
-    return _report(clean_bars(_bars(spark, data_dir)))
+    return (clean_bars(_bars(spark, data_dir)))
 
 
 def bar_quality_report_job(spark, data_dir):
@@ -78,7 +72,7 @@ def distinct_symbols_job(spark, data_dir):
 
 def last_quote_job(spark, data_dir):
     """Each symbol's latest clean close and its time."""
-    return _report(R.last_quote(_bars(spark, data_dir)))
+    return (R.last_quote(_bars(spark, data_dir)))
 
 
 def validate_bars_job(spark, data_dir):
@@ -112,7 +106,7 @@ def _windowed(bars: DataFrame, columns, lookback: int, names, lookahead: int = 0
               layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     d = bounded_windows(number_bars(bars, layout), ["symbol"], "seq", lookback, columns, layout,
                         lookahead=lookahead)
-    return _report(d.select(*KEYS, *names))
+    return (d.select(*KEYS, *names))
 
 
 def close_lags_job(spark, data_dir):
@@ -164,7 +158,7 @@ def next_bar_return_job(spark, data_dir):
 def calendar_cycles_job(spark, data_dir):
     """Sine and cosine of the UTC weekday and month."""
     d = clean_bars(_bars(spark, data_dir))
-    return _report(d.select(*KEYS, *I.calendar_columns("ts")))
+    return (d.select(*KEYS, *I.calendar_columns("ts")))
 
 
 def recurrence_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -179,32 +173,32 @@ def recurrence_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) ->
 def close_ema_job(spark, data_dir):
     """EMAs of close with spans 12, 26 and 50."""
     d = recurrence_frame(_bars(spark, data_dir))
-    return _report(d.select(*KEYS, *[f"ema_{n}" for n in S.EMA_SPANS]))
+    return (d.select(*KEYS, *[f"ema_{n}" for n in S.EMA_SPANS]))
 
 
 def rsi_job(spark, data_dir):
     """Relative strength index over 7, 14 and 21 rows."""
     d = recurrence_frame(_bars(spark, data_dir))
-    return _report(d.select(*KEYS, *[f"rsi_{n}" for n in S.RSI_PERIODS]))
+    return (d.select(*KEYS, *[f"rsi_{n}" for n in S.RSI_PERIODS]))
 
 
 def macd_job(spark, data_dir):
     """MACD line, signal and histogram (12, 26, 9)."""
     d = recurrence_frame(_bars(spark, data_dir))
-    return _report(d.select(*KEYS, "macd", "macd_signal", "macd_histogram"))
+    return (d.select(*KEYS, "macd", "macd_signal", "macd_histogram"))
 
 
 def average_true_range_job(spark, data_dir):
     """True range and its 14-row smoothed average."""
     d = recurrence_frame(_bars(spark, data_dir))
-    return _report(d.select(*KEYS, "true_range", f"atr_{S.ATR_PERIOD}"))
+    return (d.select(*KEYS, "true_range", f"atr_{S.ATR_PERIOD}"))
 
 
 def macd_crossovers_job(spark, data_dir):
     """Bars where the MACD line crosses its signal line."""
     d = recurrence_frame(_bars(spark, data_dir)).select(*KEYS, "macd", "macd_signal", "macd_histogram",
                                                          "series_rows")
-    return _report(SC.macd_crossovers(d))
+    return (SC.macd_crossovers(d))
 
 
 def bollinger_breakouts_job(spark, data_dir):
@@ -212,19 +206,19 @@ def bollinger_breakouts_job(spark, data_dir):
     bars = _bars(spark, data_dir)
     numbered = number_bars(bars).filter(is_tradable("symbol"))
     d = bounded_windows(numbered, ["symbol"], "seq", S.BOLLINGER_WINDOW - 1, I.bollinger_columns)
-    return _report(SC.bollinger_breakouts(d))
+    return (SC.bollinger_breakouts(d))
 
 
 # ------------------------------------------------------------------- context
 
 def market_series_job(spark, data_dir):
     """Pooled market index series with its 1- and 5-row returns."""
-    return _report(market_series(_bars(spark, data_dir)).drop("_next_ts"))
+    return (market_series(_bars(spark, data_dir)).drop("_next_ts"))
 
 
 def volatility_series_job(spark, data_dir):
     """Pooled volatility series with its level and 1- and 5-row returns."""
-    return _report(volatility_series(_bars(spark, data_dir)).drop("_next_ts"))
+    return (volatility_series(_bars(spark, data_dir)).drop("_next_ts"))
 
 
 def _matched(bars: DataFrame) -> DataFrame:
@@ -246,7 +240,7 @@ def context_features_job(spark, data_dir):
     series = context_series(bars)
     d = attach_context(clean_bars(bars).select(*KEYS), market_of(series), volatility_of(series),
                        until_day=last_day(bars))
-    return _report(d.select(*KEYS, *S.MARKET_COLUMNS, *S.VOLATILITY_COLUMNS))
+    return (d.select(*KEYS, *S.MARKET_COLUMNS, *S.VOLATILITY_COLUMNS))
 
 
 def context_coverage_job(spark, data_dir):
@@ -266,21 +260,21 @@ def latest_indicators_job(spark, data_dir):
     20-row z-score, 14-row RSI and MACD histogram: a snapshot of where every
     series stands."""
     latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
-    return _report(latest.select("symbol", "seq", "ts", "close", "return_1", "zscore_20", "rsi_14",
+    return (latest.select("symbol", "seq", "ts", "close", "return_1", "zscore_20", "rsi_14",
                                  "macd_histogram"))
 
 
 def latest_rsi_screen_job(spark, data_dir):
     """Tradable symbols whose latest RSI(14) is overbought or oversold."""
     latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
-    return _report(SC.rsi_screen(latest))
+    return (SC.rsi_screen(latest))
 
 
 def return_quantiles_approx_job(spark, data_dir):
     """Approximate 5%, 50% and 95% one-bar return quantiles per tradable symbol."""
     numbered = number_bars(_bars(spark, data_dir)).filter(is_tradable("symbol"))
     d = bounded_windows(numbered, ["symbol"], "seq", 1, lambda w: I.return_columns(w, (1,)))
-    return _report(R.return_quantiles_approx(d))
+    return (R.return_quantiles_approx(d))
 
 
 # ------------------------------------------------------------ training data
@@ -310,7 +304,7 @@ def baseline_holdout_metrics_job(spark, data_dir):
     rows = labelled_rows(_bars(spark, data_dir), with_return=True)
     split = T.holdout_split(rows).filter(F.col("is_validation"))
     scored = split.withColumn("_pred", F.coalesce(F.col("return_1"), F.lit(0.0)))
-    return _report(T.regression_metrics(scored, S.LABEL_COLUMN, "_pred"))
+    return (T.regression_metrics(scored, S.LABEL_COLUMN, "_pred"))
 
 
 def readiness_report_job(spark, data_dir):
@@ -367,7 +361,7 @@ def train_forecaster_job(spark, data_dir):
     path = model_path(spark, data_dir)
     _, summary = T.train(_bars(spark, data_dir), path)
     spark.createDataFrame([("done",)], "state string").write.mode("overwrite").parquet(f"{path}/_complete")
-    return _report(summary)
+    return (summary)
 
 
 def stored_model(spark, data_dir):
@@ -381,14 +375,14 @@ def stored_model(spark, data_dir):
 def forecast_latest_job(spark, data_dir):
     """Next-bar forecast of every tradable symbol with the stored model."""
     model, names = stored_model(spark, data_dir)
-    return _report(T.forecast(_bars(spark, data_dir), model, names))
+    return (T.forecast(_bars(spark, data_dir), model, names))
 
 
 def score_saved_model_job(spark, data_dir):
     """Predictions of the stored model for every tradable feature row."""
     model, names = stored_model(spark, data_dir)
     f = build_features(_bars(spark, data_dir), include_target=False, only_tradable=True)
-    return _report(T.score(model, names, f).select(*KEYS, "prediction"))
+    return (T.score(model, names, f).select(*KEYS, "prediction"))
 
 
 def per_symbol_holdout_metrics_job(spark, data_dir):
@@ -397,13 +391,13 @@ def per_symbol_holdout_metrics_job(spark, data_dir):
     rows = T.training_set(_bars(spark, data_dir))
     val = T.holdout_split(rows).filter(F.col("is_validation"))
     scored = T.score(model, names, val)
-    return _report(T.regression_metrics(scored, S.LABEL_COLUMN, "prediction", by=["symbol"]))
+    return (T.regression_metrics(scored, S.LABEL_COLUMN, "prediction", by=["symbol"]))
 
 
 def align_scoring_features_job(spark, data_dir):
     """Each symbol's latest features in the order of every stored feature list."""
     latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
-    return _report(T.align_feature_sets(latest, read_table(spark, data_dir, "feature_sets")))
+    return (T.align_feature_sets(latest, read_table(spark, data_dir, "feature_sets")))
 
 
 # -------------------------------------------------------------------- ingest
@@ -434,11 +428,17 @@ def new_bars_job(spark, data_dir):
 
 
 def ingest_quotes_job(spark, data_dir, store_path: str | None = None):
-    """Run-by-run ingest: appends accepted runs' new bars to a bar store and
-    returns them."""
-    status, appended = G.run_appends(read_table(spark, data_dir, "quote_payloads"),
-                                     read_table(spark, data_dir, "watchlist"), _bars(spark, data_dir))
+    """Run-by-run ingest: appends accepted runs' new bars to a bar store,
+    stores each payload's status beside it and returns the appended bars.  A
+    bar is new if it is later than its symbol's bars in both tables, so a
+    second run into the same store adds nothing."""
     store = store_path or work_dir(spark, "bar-store")
+    bars = _bars(spark, data_dir).select("symbol", "ts")
+    known = bars.unionByName(read_if_present(spark, store, "symbol string, ts timestamp"))
+    status, appended = G.run_appends(read_table(spark, data_dir, "quote_payloads"),
+                                     read_table(spark, data_dir, "watchlist"), known)
+    appended = materialize(appended)
+    status.write.mode("append").parquet(f"{store}-status")
     G.append_to_store(appended, store)
     return appended
 
@@ -482,5 +482,5 @@ def hourly_cycle_job(spark, data_dir):
     """One ingest -> history -> train -> forecast cycle over the given tables."""
     from tidemark.plans.cycle import hourly_cycle
 
-    return _report(hourly_cycle(spark, _bars(spark, data_dir), read_table(spark, data_dir, "quote_payloads"),
+    return (hourly_cycle(spark, _bars(spark, data_dir), read_table(spark, data_dir, "quote_payloads"),
                                 read_table(spark, data_dir, "watchlist"), work_dir(spark, "cycle")))

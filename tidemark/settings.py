@@ -62,6 +62,8 @@ VOLATILITY_COLUMNS = ("vix_return_1", "vix_return_5", "vix_close")
 MODEL_TREES = 100
 MODEL_LEARNING_RATE = 0.05
 MODEL_MAX_DEPTH = 5
+MODEL_MIN_LEAF_ROWS = 20
+MODEL_MAX_BINS = 255
 HOLDOUT_FRACTION = 0.2
 MIN_TRAINING_ROWS = 10
 TRAINING_MODE = "all_stocks"

@@ -19,6 +19,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or no rows where nothing is stored yet.  Any other
+    failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 VALIDATION_SCHEMA = StructType([
     StructField("ok", BooleanType(), False),
     StructField("missing", ArrayType(StringType(), False), False),
