@@ -32,7 +32,7 @@ def fit(rows: np.ndarray, classes: np.ndarray, n_classes: int, steps: int = 300,
     mean, scale = rows.mean(axis=0), np.maximum(rows.std(axis=0), 1e-9)
     x = np.column_stack([(rows - mean) / scale, np.ones(len(rows))])
     wanted = np.eye(n_classes)[classes]
-    rate = 1 / (np.linalg.norm(x, 2) ** 2 / len(x) / 2 + decay)
+    rate = 1 / (np.linalg.eigvalsh(x.T @ x)[-1] / len(x) / 2 + decay)
     w = ahead = np.zeros((x.shape[1], n_classes))
     for step in range(steps):
         moved = ahead - rate * (x.T @ (_softmax(x @ ahead) - wanted) / len(x) + decay * ahead)

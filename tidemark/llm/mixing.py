@@ -28,7 +28,7 @@ def byte_pairs(text: str) -> np.ndarray:
     return np.sqrt(counts / max(1, counts.sum()))
 
 
-def learn_domains(labelled: DataFrame, domain: str, names: list[str], sample: int = 8_000) -> linear.LinearModel:
+def learn_domains(labelled: DataFrame, domain: str, names: list[str], sample: int = 4_000) -> linear.LinearModel:
     """Learns the domains ``names`` from the texts of ``labelled`` (doc_id,
     text and the column ``domain``).  At most ``sample`` rows, picked by a hash
     of their doc_id, are brought to the driver, as features."""

@@ -55,11 +55,15 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, lea
     weights, start = np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel(weights, start)
-    seen = [np.bincount(np.concatenate(x), minlength=BUCKETS) / len(x) for x in (toxic, unlabelled)]
+    seen = np.zeros((2, BUCKETS), np.float32)
+    for counts, part in zip(seen, (toxic, unlabelled)):
+        for found in part:  # a text names each of its features once
+            counts[found] += 1
+        counts /= len(part)
     both = (seen[0] * len(toxic) + seen[1] * len(unlabelled)) / (len(toxic) + len(unlabelled))
     error = np.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(unlabelled)))
     used = np.flatnonzero(np.abs(seen[0] - seen[1]) > least_z * np.maximum(error, 1e-9))
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, np.int32)
     place[used] = np.arange(len(used))
 
     rows = [place[x][place[x] >= 0] for x in (*toxic, *unlabelled)]
@@ -103,9 +107,11 @@ def learn(docs: DataFrame, labels: DataFrame, toxic_sample: int = 3_000, unlabel
     picked = F.broadcast(toxic.withColumn("part", F.lit(1)).unionByName(other.withColumn("part", F.lit(0))))
     sample = map_batches(docs.select("doc_id", "text").join(picked, "doc_id").select("part", "text"),
                          lambda b: {"part": b.column("part"), "features": [features(t) for t in texts(b)]},
-                         "part int, features array<int>").toPandas()
-    found = [np.asarray(f, np.int32) for f in sample["features"]]
-    return fit(*([f for f, p in zip(found, sample["part"]) if p == part] for part in (1, 0)), prior)
+                         "part int, features array<int>").toArrow()
+    found = {0: [], 1: []}
+    for part, row in zip(sample["part"].to_pylist(), sample["features"]):
+        found[part].append(row.values.to_numpy())
+    return fit(found[1], found[0], prior)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
