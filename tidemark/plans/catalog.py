@@ -2,10 +2,8 @@
 (``bars``, ``quote_payloads``, ``history_lines``, ``watchlist``,
 ``feature_sets`` as ``<name>.parquet``) and returns a DataFrame.
 
-Double results are reported at 6 decimals (negative zero cleared); the
-operators underneath keep full precision.  Jobs that store something (bar
-stores, models, CSV histories) write under the shared folder named by
-``spark.checkpoint.dir``."""
+Jobs that store something (bar stores, models, CSV histories) write under the
+shared folder named by ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
@@ -25,9 +23,11 @@ from tidemark.operators.layout import CHUNK, DEFAULT_LAYOUT, SeriesLayout, bound
 from tidemark.operators.recurrences import add_recurrences
 from tidemark.plans import histories as H
 from tidemark.plans import ingest as G
+from tidemark.plans import monitoring as M
 from tidemark.plans import reports as R
 from tidemark.plans import screens as SC
 from tidemark.plans import training as T
+from tidemark.plans import upkeep as U
 from tidemark.plans.features import build_features, labelled_rows, latest_feature_rows, recurrence_starts
 from tidemark.session import checkpoint_root, materialize, work_dir
 from tidemark.sources import histories as HS
@@ -450,6 +450,43 @@ def run_outcomes_job(spark, data_dir):
     return G.run_outcomes(status, appended)
 
 
+# ------------------------------------------------------ upkeep and monitoring
+
+def compact_bars_job(spark, data_dir, out_path: str | None = None):
+    """Writes a bar store with one bar per symbol and time, the version loaded last."""
+    return U.compact_bars(_bars(spark, data_dir), out_path or work_dir(spark, "compacted-bars"))
+
+
+def recover_missed_bars_job(spark, data_dir, store_path: str | None = None):
+    """Ingests the landed payloads into a bar store, then adds and returns the
+    delivered bars that this left out: those of rejected runs, and those that
+    came after later bars.  A second run into the same store finds nothing."""
+    store = store_path or work_dir(spark, "bar-store")
+    ingest_quotes_job(spark, data_dir, store)
+    stored = _bars(spark, data_dir).select("symbol", "ts").unionByName(
+        read_if_present(spark, store, "symbol string, ts timestamp"))
+    missed = materialize(U.missed_bars(read_table(spark, data_dir, "quote_payloads"),
+                                       read_table(spark, data_dir, "watchlist"), stored))
+    G.append_to_store(missed, store)
+    return missed
+
+
+def stale_symbol_report_job(spark, data_dir, now: datetime = EXAMPLE_RUN_TIME):
+    """Watched symbols whose bars are older than their planned sessions allow."""
+    return U.stale_symbols(read_table(spark, data_dir, "watchlist"), read_table(spark, data_dir, "sessions"),
+                           _bars(spark, data_dir), now)
+
+
+def forecast_accuracy_by_hour_job(spark, data_dir):
+    """How far stored forecasts missed the next bar's return, per symbol and hour of day."""
+    return M.forecast_accuracy(read_table(spark, data_dir, "forecasts"), _bars(spark, data_dir))
+
+
+def feature_drift_report_job(spark, data_dir):
+    """How far each model feature has shifted on the latest day of bars."""
+    return M.feature_drift(_bars(spark, data_dir))
+
+
 # ----------------------------------------------------------------- histories
 
 def history_file_status_job(spark, data_dir):
