@@ -5,8 +5,9 @@ its null profile shows the warm-up rows."""
 import pytest
 
 from tidemark import settings as S
+from tidemark.operators.layout import SeriesLayout
 from tidemark.plans import catalog
-from tidemark.plans.features import build_features
+from tidemark.plans.features import build_features, latest_feature_rows, latest_features
 
 from tests.compare import diff
 
@@ -49,3 +50,11 @@ def test_equal_closes_deviate_by_exactly_nothing():
     close = np.full(40, 10.1)
     got = rolling_columns(close, close, close, np.arange(1, 41))
     assert (got["rolling_std_20"][19:] == 0).all() and np.isnan(got["zscore_20"]).all()
+
+
+def test_latest_features_are_the_last_rows_of_the_frame(spark, small_dir):
+    bars = spark.read.parquet(f"{small_dir}/bars.parquet")
+    layout = SeriesLayout(cell_rows=100, chunk_rows=256)  # several chunks for the longest series
+    want = latest_feature_rows(build_features(bars, include_target=False, only_tradable=True)).toPandas()
+    problems = diff(latest_features(bars, layout).toPandas(), want)
+    assert not problems, problems

@@ -92,25 +92,6 @@ def calendar_columns(ts: str = "ts") -> list[Column]:
             F.sin(F.lit(two_pi) * m / 12).alias("month_sin"), F.cos(F.lit(two_pi) * m / 12).alias("month_cos")]
 
 
-def all_window_columns(w: WindowSpec, include_target: bool = True) -> list[Column]:
-    """Every bounded-window column of the feature frame, computed once each."""
-    m20, s20 = _mean_std(w, S.BOLLINGER_WINDOW)
-    cols = lag_columns(w) + return_columns(w)
-    for n in S.ROLLING_WINDOWS:
-        if n == S.BOLLINGER_WINDOW:
-            cols += [m20.alias(f"rolling_mean_{n}"), s20.alias(f"rolling_std_{n}")]
-        else:
-            cols += rolling_columns(w, (n,))
-    cols += bollinger_columns(w)
-    cols += channel_columns(w)
-    cols += zscore_columns(w)
-    cols += momentum_columns(w)
-    cols += [true_range_column(w), close_delta_column(w)]
-    if include_target:
-        cols.append(label_column(w))
-    return cols
-
-
 def offset_columns(w: WindowSpec, include_target: bool = True) -> list[Column]:
     """The window columns that read single earlier or later rows (cheap
     offset frames): lags, returns, momentum, true range, close change and,

@@ -28,7 +28,7 @@ from tidemark.plans import reports as R
 from tidemark.plans import screens as SC
 from tidemark.plans import training as T
 from tidemark.plans import upkeep as U
-from tidemark.plans.features import build_features, labelled_rows, latest_feature_rows, recurrence_starts
+from tidemark.plans.features import build_features, labelled_rows, latest_features, recurrence_starts
 from tidemark.session import checkpoint_root, materialize, work_dir
 from tidemark.sources import histories as HS
 from tidemark.sources import payloads as P
@@ -259,14 +259,14 @@ def latest_indicators_job(spark, data_dir):
     """Each tradable symbol's latest clean bar with its close, one-bar return,
     20-row z-score, 14-row RSI and MACD histogram: a snapshot of where every
     series stands."""
-    latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
+    latest = latest_features(_bars(spark, data_dir))
     return (latest.select("symbol", "seq", "ts", "close", "return_1", "zscore_20", "rsi_14",
                                  "macd_histogram"))
 
 
 def latest_rsi_screen_job(spark, data_dir):
     """Tradable symbols whose latest RSI(14) is overbought or oversold."""
-    latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
+    latest = latest_features(_bars(spark, data_dir))
     return (SC.rsi_screen(latest))
 
 
@@ -388,7 +388,7 @@ def score_saved_model_job(spark, data_dir):
 def per_symbol_holdout_metrics_job(spark, data_dir):
     """The stored model's validation error per symbol."""
     model, names = stored_model(spark, data_dir)
-    rows = T.training_set(_bars(spark, data_dir))
+    rows = spark.read.parquet(f"{model_path(spark, data_dir)}/{T.TRAINING_TABLE_DIR}")
     val = T.holdout_split(rows).filter(F.col("is_validation"))
     scored = T.score(model, names, val)
     return (T.regression_metrics(scored, S.LABEL_COLUMN, "prediction", by=["symbol"]))
@@ -396,7 +396,7 @@ def per_symbol_holdout_metrics_job(spark, data_dir):
 
 def align_scoring_features_job(spark, data_dir):
     """Each symbol's latest features in the order of every stored feature list."""
-    latest = latest_feature_rows(build_features(_bars(spark, data_dir), include_target=False, only_tradable=True))
+    latest = latest_features(_bars(spark, data_dir))
     return (T.align_feature_sets(latest, read_table(spark, data_dir, "feature_sets")))
 
 

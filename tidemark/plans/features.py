@@ -10,7 +10,7 @@ from tidemark.functions import finite_or_null
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import is_tradable, number_bars
 from tidemark.operators.context import attach_context, context_series, last_day, market_of, volatility_of
-from tidemark.operators.layout import (CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows, chunk_window,
+from tidemark.operators.layout import (CHUNK, DEFAULT_LAYOUT, SERIES_ROWS, SeriesLayout, bounded_windows, chunk_window,
                                       long_series, with_chunks)
 from tidemark.session import join_small
 from tidemark.operators.recurrences import add_recurrences, chunk_start_states
@@ -43,15 +43,19 @@ def indicator_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, incl
 
 
 def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesLayout = DEFAULT_LAYOUT,
-                   keep_match_ts: bool = False, only_tradable: bool = False) -> DataFrame:
+                   keep_match_ts: bool = False, only_tradable: bool = False,
+                   only_latest: bool = False) -> DataFrame:
     """symbol, seq, ts, the 59 features in model order and, with
     ``include_target``, target_return.  Context symbols stay in the output
-    unless ``only_tradable`` (they still feed the context series).
+    unless ``only_tradable`` (they still feed the context series);
+    ``only_latest`` keeps each symbol's last row.
     Non-finite values come out as null."""
     numbered, stats = number_bars(bars, layout, with_stats=True)
     if only_tradable:
         numbered = numbered.filter(is_tradable("symbol"))
     ind = indicator_frame(bars, layout, include_target, numbered=numbered, stats=stats)
+    if only_latest:
+        ind = ind.filter(F.col("seq") == F.col(SERIES_ROWS))
     series = context_series(bars, layout)
     ctx = attach_context(ind, market_of(series), volatility_of(series), layout,
                          keep_match_ts=keep_match_ts, until_day=last_day(bars))
@@ -65,6 +69,12 @@ def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesL
     return ctx.select(*cols)
 
 
+def latest_features(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The features of each tradable symbol's last clean bar.  Context and
+    calendar are attached to these rows only."""
+    return build_features(bars, include_target=False, layout=layout, only_tradable=True, only_latest=True)
+
+
 def latest_feature_rows(features: DataFrame) -> DataFrame:
     """Each symbol's last feature row (greatest seq).  Row numbering plans a
     per-partition top-1 before the shuffle, so each task sends one row per
@@ -73,10 +83,6 @@ def latest_feature_rows(features: DataFrame) -> DataFrame:
     return features.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def tradable(df: DataFrame) -> DataFrame:
-    return df.filter(is_tradable("symbol"))
-
-
 def labelled_rows(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, with_return: bool = False) -> DataFrame:
     """Keys (symbol, seq, ts) and target_return of the training rows: clean
     bars of tradable symbols whose label exists.  Needs only a one-row look

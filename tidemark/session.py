@@ -41,11 +41,12 @@ def configured_checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``; when it
-    is unset, a folder inside the session's warehouse (shared storage on a
-    cluster) is used."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``; a
+    local session without that setting uses a folder inside its warehouse."""
     root = configured_checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_tidemark_work"
     return root
