@@ -60,7 +60,12 @@ def cover_tree(units: np.ndarray, least_radius: float) -> tuple[np.ndarray, list
     paths.append(np.arange(n))
     order = np.lexsort(paths[::-1])
     apart, levels = apart[np.ix_(order, order)], []
-    starts = [np.flatnonzero(np.r_[True, np.diff(p[order]) != 0]) for p in paths]
+    every = [np.flatnonzero(np.r_[True, np.diff(p[order]) != 0]) for p in paths]
+    starts = every[-1:]
+    for start in every[-2:0:-1]:  # a level that hardly groups the one below it rules nothing out
+        if 2 * len(start) <= len(starts[0]):
+            starts.insert(0, start)
+    starts.insert(0, every[0])
     for start, below in zip(starts, [*starts[1:], None]):
         ends = np.r_[start[1:], n]
         reach = np.array([apart[s, s:e].max() for s, e in zip(start, ends)])
@@ -74,19 +79,22 @@ def close_pairs(a: np.ndarray, tree_a: list[Level], b: np.ndarray, tree_b: list[
     """Rows (i, j) of all vectors of two trees with at least this cosine."""
     limit = np.sqrt(2 - 2 * cosine) + MARGIN
     small_a, small_b = a.astype(np.float32), b.astype(np.float32)
-    pairs = np.zeros((1, 2), int)
+    depth = max(len(tree_a), len(tree_b))
+    tree_a, tree_b = (t + t[-1:] * (depth - len(t)) for t in (tree_a, tree_b))  # a vector is its own child
+    near = np.ones((1, 1), bool)
     for above, below, over, under in zip(tree_a, tree_a[1:], tree_b, tree_b[1:]):
-        kept = [np.zeros((0, 2), int)]
-        for p, q in pairs:
-            i, j = np.arange(above.first[p], above.last[p]), np.arange(over.first[q], over.last[q])
-            near = small_a[below.centres[i]] @ small_b[under.centres[j]].T
+        facing = near.repeat(over.last - over.first, axis=1)
+        near = np.zeros((len(below.centres), len(under.centres)), bool)
+        for p in np.flatnonzero(facing.any(axis=1)):
+            i, j = np.arange(above.first[p], above.last[p]), np.flatnonzero(facing[p])
+            cosines = small_a[below.centres[i]] @ small_b[under.centres[j]].T
             # Rows against the widest centre of the other tree, then the few pairs left exactly.
             widest = np.minimum(2, limit + below.reach[i] + under.reach[j].max())
-            x, y = np.nonzero(near >= (1 - widest**2 / 2 - ROUNDING).astype(np.float32)[:, None])
+            x, y = np.nonzero(cosines >= (1 - widest**2 / 2 - ROUNDING).astype(np.float32)[:, None])
             bound = np.minimum(2, limit + below.reach[i[x]] + under.reach[j[y]])
-            fits = near[x, y] >= 1 - bound**2 / 2 - ROUNDING
-            kept.append(np.column_stack([i[x[fits]], j[y[fits]]]))
-        pairs = np.concatenate(kept)
+            fits = cosines[x, y] >= 1 - bound**2 / 2 - ROUNDING
+            near[i[x[fits]], j[y[fits]]] = True
+    pairs = np.argwhere(near)
     parts = np.array_split(pairs, len(pairs) // 50_000 + 1)
     exact = np.concatenate([np.einsum("ij,ij->i", a[p[:, 0]], b[p[:, 1]]) for p in parts])
     return pairs[exact >= cosine]
