@@ -229,3 +229,18 @@ def test_rates_meet_domain_targets(spark, empty):
     languages = {r["lang"]: r["count"] for r in mixing.mixed(table, rates).groupBy("lang").count().collect()}
     assert languages["en"] >= 300 and abs(languages["de"] / languages["en"] - 1) < 0.15
     assert mixing.document_rates(empty, model, {"de": 0.5, "en": 0.5}).count() == 0
+
+
+def test_a_very_rare_domain_reaches_its_target(spark):
+    rng = random.Random(6)
+    both = ["ein", "no", "da"]
+    words = {"en": ["the", "and", "of", *both], "de": ["und", "der", "ist", *both], "fi": ["kyllä", "joo", "ei", *both]}
+    langs = ["fi" if i in (700, 1900) else "en" if i % 4 else "de" for i in range(3000)]
+    made = [(i, " ".join(rng.choice(words[lang]) for _ in range(30)), lang) for i, lang in enumerate(langs)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    targets = mixing.smoothed_targets(table, "lang")
+    model = mixing.learn_domains(table, "lang", list(targets), sample=100)
+    rates = mixing.document_rates(table, model, targets, least=1.0).join(table, "doc_id")
+    tokens = {r["lang"]: r["n"] for r in rates.groupBy("lang").agg(F.sum(F.col("rate") * F.col("n_tokens")).alias("n")).collect()}
+    assert sum(tokens.values()) < 1.5 * 30 * len(made)
+    assert all(abs(tokens[k] / sum(tokens.values()) / targets[k] - 1) < 0.1 for k in targets)

@@ -11,7 +11,7 @@ corpus only through one total for each domain, so each is one aggregation."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import linear
@@ -28,17 +28,41 @@ def byte_pairs(text: str) -> np.ndarray:
     return np.sqrt(counts / max(1, counts.sum()))
 
 
+def _takes(sizes: dict[str, int], sample: int) -> dict[str, int]:
+    """How many rows to learn from in each domain: all of the small ones, equally many of the others."""
+    takes = {}
+    for i, name in enumerate(sorted(sizes, key=lambda k: (sizes[k], k))):
+        takes[name] = min(sizes[name], max(1, (sample - sum(takes.values())) // (len(sizes) - i)))
+    return takes
+
+
 def learn_domains(labelled: DataFrame, domain: str, names: list[str], sample: int = 4_000) -> linear.LinearModel:
     """Learns the domains ``names`` from the texts of ``labelled`` (doc_id,
-    text and the column ``domain``).  At most ``sample`` rows, picked by a hash
-    of their doc_id, are brought to the driver, as features."""
-    rows = labelled.filter(F.col(domain).isin(names) & F.col("doc_id").isNotNull()).select("doc_id", F.col(domain).alias("domain"))
-    picked = F.broadcast(rows.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    found = map_batches(labelled.select("doc_id", "text").join(picked, "doc_id").select("domain", "text"),
+    text and the column ``domain``).  The texts of at most ``sample`` doc_ids,
+    but at least one of each domain, are brought to the driver, as features.
+    They are picked by a hash within each domain, so rare domains are learnt
+    too; the chances still follow how common each domain is in ``labelled``."""
+    named = labelled.withColumn("domain", F.col(domain)).filter(F.col("domain").isin(names) & F.col("doc_id").isNotNull())
+    ids = named.groupBy("domain", "doc_id").agg(F.count("*").alias("n"))
+    counts = {r["domain"]: r for r in ids.groupBy("domain").agg(F.count("*").alias("ids"), F.sum("n").alias("n")).collect()}
+    takes = _takes({k: r["ids"] for k, r in counts.items()}, sample)
+    # A first draw leaves about twice the rows to take, so that ranking is cheap in domains of any size.
+    draws = labelled.sparkSession.createDataFrame(
+        [(k, n, (2 * n + 50) / counts[k]["ids"]) for k, n in takes.items()], "domain string, take int, below double")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53)
+    rank = F.row_number().over(Window.partitionBy("domain").orderBy("draw", "doc_id"))
+    picked = (ids.withColumn("draw", draw).join(F.broadcast(draws), "domain").filter("draw < below")
+              .withColumn("rank", rank).filter("rank <= take").select("domain", "doc_id"))
+    found = map_batches(named.select("doc_id", "text", "domain").join(F.broadcast(picked), ["domain", "doc_id"]).select("domain", "text"),
                         lambda b: {"domain": b.column("domain"), "pairs": [byte_pairs(t).astype("f4") for t in texts(b)]},
                         "domain string, pairs array<float>").toPandas()
     x = np.array(found["pairs"].tolist(), float).reshape(len(found), PAIR_BUCKETS)
-    return linear.fit(x, found["domain"].map({n: i for i, n in enumerate(names)}).to_numpy(int), len(names), steps=100)
+    classes = found["domain"].map({n: i for i, n in enumerate(names)}).to_numpy(int)
+    model = linear.fit(x, classes, len(names), steps=100)
+    # The constants carry how common the classes were among the picked rows; a domain without rows gets next to no chance.
+    common = np.array([counts[n]["n"] if n in counts else 1e-9 for n in names])
+    model.weights[-1] += np.log(common / np.maximum(np.bincount(classes, minlength=len(names)), 1))
+    return model
 
 
 def smoothed_targets(docs: DataFrame, domain: str, power: float = 0.7) -> dict[str, float]:
