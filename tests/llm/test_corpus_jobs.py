@@ -244,3 +244,19 @@ def test_a_very_rare_domain_reaches_its_target(spark):
     tokens = {r["lang"]: r["n"] for r in rates.groupBy("lang").agg(F.sum(F.col("rate") * F.col("n_tokens")).alias("n")).collect()}
     assert sum(tokens.values()) < 1.5 * 30 * len(made)
     assert all(abs(tokens[k] / sum(tokens.values()) / targets[k] - 1) < 0.1 for k in targets)
+
+
+def test_rates_meet_targets_despite_ambiguous_documents(spark):
+    rng = random.Random(8)
+    words = {"en": ["the", "and", "of"], "de": ["und", "der", "ist"]}
+    made = [(i, " ".join(rng.choice(words["de" if rng.random() < (0.5 if i % 10 == 0 else i % 50 == 1) else "en"]) for _ in range(30)))
+            for i in range(1000)]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    pure = spark.createDataFrame([(i, " ".join(rng.choice(words[k]) for _ in range(30)), k) for i in range(50) for k in words],
+                                 "doc_id long, text string, lang string")
+    model = mixing.learn_domains(pure, "lang", ["de", "en"])
+    rates = mixing.document_rates(table, model, {"de": 0.3, "en": 0.7}, least=0.5, total=40_000)
+    found = rates.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * F.col("chances")[k]) for k in (0, 1)]).first()
+    assert abs(found[0] / 12_000 - 1) < 2e-4 and abs(found[1] / 28_000 - 1) < 2e-4
+    with pytest.warns(UserWarning, match="de"):
+        mixing.document_rates(table, model, {"de": 0.01, "en": 0.99}, least=0.9, total=30_000)

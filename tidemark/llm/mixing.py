@@ -5,13 +5,17 @@ classifier learnt from labelled rows gives each document a chance for every
 domain, and each document gets a rate, how often it is to be seen in training.
 The rates are those nearest to the least rate asked for whose expected token
 totals by domain match the targets: a least-squares problem with one unknown
-for each document, solved by projected gradient steps.  A step depends on the
-corpus only through one total for each domain, so each is one aggregation."""
+for each document.  Its solution lowers each document's rate by the domains'
+pushes, weighted with the document's chances, so only one push for each domain
+is sought, by Newton steps.  A step depends on the corpus only through totals
+for domains and pairs of domains, so each is one aggregation."""
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import linear
@@ -73,17 +77,8 @@ def smoothed_targets(docs: DataFrame, domain: str, power: float = 0.7) -> dict[s
     return {k: weights[k] / sum(weights.values()) for k in sorted(weights)}
 
 
-def _rate(steps: list[np.ndarray], least: float) -> Column:
-    """A document's rate after the given steps, from its domain chances."""
-    rate = F.lit(1.0)
-    for step in steps:
-        push = sum((F.col("chances")[k] * float(s) for k, s in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(least), rate - push)
-    return rate
-
-
 def document_rates(docs: DataFrame, model: linear.LinearModel, targets: dict[str, float], least: float = 0.0,
-                   total: float | None = None, steps: int = 12, enough: float = 1e-4) -> DataFrame:
+                   total: float | None = None, enough: float = 1e-4) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, text_key (with
     doc_id, identifies the text), n_tokens (words), chances (of each domain, in
     the order of ``targets``) and rate.
@@ -93,9 +88,9 @@ def document_rates(docs: DataFrame, model: linear.LinearModel, targets: dict[str
     domain at least as large as it is times ``least`` (all tokens there are if
     ``least`` is 0).  A domain without text can't reach its target.  A null text is empty and has
     no tokens; repeated rows each have their rate; an empty table gives no
-    rows.  Each step weighs a domain's miss by its size, which makes a full
-    step safe; it ends after ``steps`` steps or when no domain misses its
-    target by more than ``enough`` of it."""
+    rows.  Targets that can't all be met are missed by as little as mild
+    differences between rates allow; a warning names each domain that misses
+    its target by more than ``enough`` of it."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batch):
@@ -108,18 +103,46 @@ def document_rates(docs: DataFrame, model: linear.LinearModel, targets: dict[str
                                "doc_id long, text_key long, n_tokens long, chances array<double>"), "chances")
     share = np.array(list(targets.values())) / sum(targets.values())
 
-    def totals(rate: Column) -> np.ndarray:
-        found = known.select("n_tokens", "chances", rate.alias("rate")).agg(
-            *[F.sum(F.col("n_tokens") * F.col("chances")[k] * F.col("rate")) for k in range(len(share))]).first()
-        return np.array([x or 0.0 for x in found])
-
-    size = totals(F.lit(1.0))
+    start = max(1.0, least)
+
+    def totals(push: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens by domain, and how they fall with each domain's push."""
+        def sums(batch):
+            n = batch.column("n_tokens").to_numpy()
+            chances = batch.column("chances").flatten().to_numpy().reshape(len(n), len(push))
+            free = start - chances @ push
+            falls = (chances * (n * (free >= least))[:, None]).T @ chances
+            found = np.concatenate([(n * np.maximum(free, least)) @ chances, falls.ravel()])
+            return {"at": np.arange(len(found)), "total": found}
+
+        found = np.zeros(len(push) * (len(push) + 1))
+        for r in map_batches(known.select("n_tokens", "chances"), sums, "at int, total double").groupBy("at").agg(F.sum("total")).collect():
+            found[r[0]] = r[1]
+        return found[:len(push)], found[len(push):].reshape(len(push), len(push))
+
+    push = np.zeros(len(share))
+    have, falls = totals(push)
+    size = have / start
     wanted = share * (total or (max(size * least / np.maximum(share, 1e-12)) if least else size.sum()))
-    taken, have = [], size
-    while len(taken) < steps and np.abs(have - wanted).max() > enough * max(wanted.max(), 1.0):
-        taken.append((have - wanted) / np.maximum(size, 1.0))
-        have = totals(_rate(taken, least))
-    return known.withColumn("rate", _rate(taken, least))
+    # Pushes have a small price, so that targets out of reach don't drive them without end.
+    price = enough / 10 * np.maximum(size, 1.0)
+    reachable, part = size >= 1, 1.0
+    while part > 1e-3:
+        gap = np.where(reachable, have - wanted - price * push, 0.0)
+        if (np.abs(gap) <= enough / 10 * wanted).all():
+            break
+        step, part = np.where(reachable, np.linalg.solve(falls + np.diag(price), gap), 0.0), 2.0
+        ahead = -np.inf
+        while ahead < -1e-3 * (gap @ step) and part > 1e-3:  # beyond the best point along the step
+            part /= 2
+            have, falls = totals(push + part * step)
+            ahead = (have - wanted - price * (push + part * step)) @ step
+        push = push + part * step
+    missed = {k: f"{h / w - 1:+.2%}" for k, h, w in zip(targets, have, wanted) if abs(h - w) > enough * w}
+    if missed:
+        warnings.warn(f"domains miss their target tokens: {missed}")
+    lowered = sum((F.col("chances")[k] * float(p) for k, p in enumerate(push)), F.lit(0.0))
+    return known.withColumn("rate", F.greatest(F.lit(float(least)), F.lit(start) - lowered))
 
 
 def mixed(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
