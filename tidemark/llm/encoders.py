@@ -18,6 +18,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import regex
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 # Characters with the same class and case mapping in every Unicode version in use.
@@ -190,6 +191,28 @@ class TokenCounter(_Chunked):
         return self._chunk_count(first) + sum(map(self._memo.__getitem__, rest))
 
 
+class PieceEncoder:
+    """Whole texts to the ids of a sentence-piece model, which writes a space
+    as U+2581 and puts one before the text.  Where no piece has that mark after
+    another character, merges never cross the start of a word, so words are
+    encoded once and looked up."""
+
+    def __init__(self, model: bytes):
+        self.library = SentencePieceProcessor(model_proto=model)
+        pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
+        self._by_word = not any("\u2581" in p.lstrip("\u2581") for p in pieces)
+        alone = self.library.piece_to_id("\u2581")
+        self._memo = _Memo(self._library_ids, {"": array("I", [alone]).tobytes()})
+
+    def _library_ids(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, num_threads=1)).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if not text or not self._by_word or text.startswith(" ") or "  " in text or "\u2581" in text:
+            return self._library_ids(text)
+        return b"".join(map(self._memo.__getitem__, text.split(" ")))
+
+
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TokenEncoder:
     """One encoder per worker process and tokenizer, so its memo lasts over tasks."""

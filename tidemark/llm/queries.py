@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, passages, quality, simhash, sketches, token_counts, token_store, toxicity, vectors
+from tidemark.llm import (mixing, packing, passages, quality, rule_outliers, simhash, sketches, token_alignment, token_counts,
+                          token_store, toxicity, vectors)
 from tidemark.llm.encoders import tokenizer_file
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
@@ -80,3 +81,15 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's close neighbours, counted, and the group they form."""
     return vectors.linked_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the sentence-piece tokens of each document line up."""
+    return token_alignment.align(read_table(spark, data_dir, "documents"),
+                                 tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def rule_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of each document, and whether it is fit to keep."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return rule_outliers.judge(docs, labels)
