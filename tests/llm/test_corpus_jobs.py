@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import mixing, packing, passages, quality, simhash, sketches, token_counts, token_store, toxicity, vectors
+from tidemark.llm import linear, mixing, packing, passages, quality, simhash, sketches, token_counts, token_store, toxicity, vectors
 from tidemark.llm.components import components
 from tidemark.llm.encoders import TokenEncoder, read_definition, tokenizer_file
 
@@ -217,6 +217,21 @@ def test_quality_leans_on_host_and_path(spark, empty):
     assert quality.judge(empty, model, "lang", "lang").count() == 0
 
 
+def test_unclear_texts_follow_their_host(spark):
+    # Made up: the chance of a good text falls with its share of capitals, and is even at a quarter.
+    weights = np.zeros((len(quality.traits("")) + 1, 2))
+    weights[0, 0], weights[-1, 0] = 20.0, -5.0
+    model = linear.LinearModel(np.zeros(len(weights) - 1), np.ones(len(weights) - 1), weights)
+    clear, loud, unclear = "a" * 100, "A" * 100, "A" * 25 + "a" * 75
+    made = [(clear, "good")] * 60 + [(loud, "bad")] * 60 + [(clear, f"h{i % 8}") for i in range(80)] + [(loud, f"h{i % 8}") for i in range(80)]
+    made += [(unclear, "good"), (unclear, "bad"), (unclear, "alone")]
+    table = spark.createDataFrame([(i, t, h, "p") for i, (t, h) in enumerate(made)], "doc_id long, text string, host string, path string")
+    got = {r["host"]: r for r in quality.judge(table, model, "host", "path").filter(f"doc_id >= {len(made) - 3}").join(table, "doc_id").collect()}
+    assert got["good"]["kept"] and not got["bad"]["kept"]
+    assert got["good"]["path_chance"] > 0.8 and got["bad"]["path_chance"] < 0.2
+    assert abs(got["alone"]["path_chance"] - 0.5) < 0.05
+
+
 def test_rates_meet_domain_targets(spark, empty):
     rng = random.Random(4)
     made = [(i, " ".join(rng.choice(["the", "and", "of"] if i % 4 else ["und", "der", "ist"]) for _ in range(30)), "en" if i % 4 else "de")

@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 from tidemark.llm.frames import stored
 
 
+def _splittable(groups: DataFrame) -> DataFrame:
+    """Stores a grouped table, so that a join on the same key can split a node with very many links."""
+    return stored(groups, "least-neighbours")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links each node's larger neighbours to the smallest of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.select(F.col("high").alias("node"), F.col("low").alias("next"))
-    least = both.groupBy("node").agg(F.min("next").alias("least")).withColumn("least", F.least("node", "least"))
+    least = _splittable(both.groupBy("node").agg(F.min("next").alias("least")).withColumn("least", F.least("node", "least")))
     return (both.filter("next > node").join(least, "node")
             .select(F.col("next").alias("high"), F.col("least").alias("low")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = _splittable(edges.groupBy("high").agg(F.min("low").alias("least")))
     moved = edges.join(least, "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
 

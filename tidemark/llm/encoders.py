@@ -64,14 +64,14 @@ def byte_level(text: str) -> str:
 class _Memo(dict):
     """Chunk -> value, computed on first use and bounded in size."""
 
-    def __init__(self, make, first: dict | None = None):
+    def __init__(self, make, first: dict | None = None, most: int = MEMO_CHUNKS):
         super().__init__(first or {})
-        self._make, self._first = make, first or {}
+        self._make, self._first, self._most = make, first or {}, most
 
     def __missing__(self, chunk: str):
         value = self._make(chunk)
         if len(chunk) <= MEMO_CHARS:
-            if len(self) >= MEMO_CHUNKS:
+            if len(self) >= self._most:
                 self.clear()
                 self.update(self._first)
             self[chunk] = value
@@ -120,9 +120,9 @@ class _Chunked:
 class TokenEncoder(_Chunked):
     """Whole texts to token ids, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = MEMO_CHUNKS):
         super().__init__(definition)
-        self._memo, self._marks = _Memo(self._later_ids), _Memo(self._chunk_ids)
+        self._memo, self._marks = (_Memo(make, most=remembered) for make in (self._later_ids, self._chunk_ids))
 
     def _later_ids(self, chunk: str) -> bytes:
         """Ids of a chunk that follows a space; a word and the marks after it
@@ -197,12 +197,12 @@ class PieceEncoder:
     another character, merges never cross the start of a word, so words are
     encoded once and looked up."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = MEMO_CHUNKS):
         self.library = SentencePieceProcessor(model_proto=model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self._by_word = not any("\u2581" in p.lstrip("\u2581") for p in pieces)
         alone = self.library.piece_to_id("\u2581")
-        self._memo = _Memo(self._library_ids, {"": array("I", [alone]).tobytes()})
+        self._memo = _Memo(self._library_ids, {"": array("I", [alone]).tobytes()}, remembered)
 
     def _library_ids(self, text: str) -> bytes:
         return array("I", self.library.encode(text, num_threads=1)).tobytes()

@@ -41,6 +41,17 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The given helper names, with underscores added to those that ``df`` has as columns."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def key_ranges(df: DataFrame, key: str, size: Column, target: int) -> tuple[list[int], int]:
     """Cut points of an integer key that split ``df`` into ranges of about
     ``target`` summed ``size`` each, and the number of ranges.  Only the cut

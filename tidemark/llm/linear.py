@@ -24,16 +24,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, classes: np.ndarray, n_classes: int, steps: int = 300, decay: float = 1e-3) -> LinearModel:
-    """Fits class numbers to rows of features by accelerated gradient descent.
-    Without rows every class is equally likely."""
+    """Fits class numbers to rows of features by accelerated gradient descent,
+    in the precision of ``rows``.  Without rows every class is equally likely."""
     if not len(rows):
         n = rows.shape[1]
         return LinearModel(np.zeros(n), np.ones(n), np.zeros((n + 1, n_classes)))
     mean, scale = rows.mean(axis=0), np.maximum(rows.std(axis=0), 1e-9)
-    x = np.column_stack([(rows - mean) / scale, np.ones(len(rows))])
-    wanted = np.eye(n_classes)[classes]
-    rate = 1 / (np.linalg.eigvalsh(x.T @ x)[-1] / len(x) / 2 + decay)
-    w = ahead = np.zeros((x.shape[1], n_classes))
+    x = np.ones((len(rows), rows.shape[1] + 1), rows.dtype)
+    np.subtract(rows, mean, out=x[:, :-1])
+    x[:, :-1] /= scale
+    wanted = np.eye(n_classes, dtype=rows.dtype)[classes]
+    rate = float(1 / (np.linalg.eigvalsh(x.T @ x)[-1] / len(x) / 2 + decay))
+    w = ahead = np.zeros((x.shape[1], n_classes), rows.dtype)
     for step in range(steps):
         moved = ahead - rate * (x.T @ (_softmax(x @ ahead) - wanted) / len(x) + decay * ahead)
         ahead, w = moved + step / (step + 3) * (moved - w), moved

@@ -3,12 +3,13 @@
 Documents rarely belong to one domain alone, and most carry no label.  A
 classifier learnt from labelled rows gives each document a chance for every
 domain, and each document gets a rate, how often it is to be seen in training.
-The rates are those nearest to the least rate asked for whose expected token
-totals by domain match the targets: a least-squares problem with one unknown
-for each document.  Its solution lowers each document's rate by the domains'
-pushes, weighted with the document's chances, so only one push for each domain
-is sought, by Newton steps.  A step depends on the corpus only through totals
-for domains and pairs of domains, so each is one aggregation."""
+The rates are sought by projected gradient steps on the squared gaps between
+expected and target tokens by domain, a least-squares problem with one unknown
+for each document.  The gradient lowers a document's rate by the domains'
+pushes, weighted with the document's chances; rates that fall below the least
+one asked for are put back on it.  A step depends on the corpus only through
+totals for domains and pairs of domains, so each is one aggregation, and a
+document's rate follows from its chances and the short list of steps."""
 
 from __future__ import annotations
 
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import linear
-from tidemark.llm.frames import map_batches, stored, texts
+from tidemark.llm.frames import free_names, map_batches, stored, texts
 from tidemark.llm.word_hashes import Words
 
 PAIR_BUCKETS = 1024
+SCORED_ROWS = 512  # texts whose byte pairs are held at a time
 
 
 def byte_pairs(text: str) -> np.ndarray:
@@ -59,9 +61,11 @@ def learn_domains(labelled: DataFrame, domain: str, names: list[str], sample: in
               .withColumn("rank", rank).filter("rank <= take").select("domain", "doc_id"))
     found = map_batches(named.select("doc_id", "text", "domain").join(F.broadcast(picked), ["domain", "doc_id"]).select("domain", "text"),
                         lambda b: {"domain": b.column("domain"), "pairs": [byte_pairs(t).astype("f4") for t in texts(b)]},
-                        "domain string, pairs array<float>").toPandas()
-    x = np.array(found["pairs"].tolist(), float).reshape(len(found), PAIR_BUCKETS)
-    classes = found["domain"].map({n: i for i, n in enumerate(names)}).to_numpy(int)
+                        "domain string, pairs array<float>").toArrow().combine_chunks()
+    at = {n: i for i, n in enumerate(names)}
+    classes = np.array([at[n] for n in found["domain"].to_pylist()], int)
+    x = np.concatenate([np.zeros(0, "f4"), *[c.flatten().to_numpy() for c in found["pairs"].chunks]]).reshape(-1, PAIR_BUCKETS)
+    del found
     model = linear.fit(x, classes, len(names), steps=100)
     # The constants carry how common the classes were among the picked rows; a domain without rows gets next to no chance.
     common = np.array([counts[n]["n"] if n in counts else 1e-9 for n in names])
@@ -88,70 +92,82 @@ def document_rates(docs: DataFrame, model: linear.LinearModel, targets: dict[str
     domain at least as large as it is times ``least`` (all tokens there are if
     ``least`` is 0).  A domain without text can't reach its target.  A null text is empty and has
     no tokens; repeated rows each have their rate; an empty table gives no
-    rows.  Targets that can't all be met are missed by as little as mild
-    differences between rates allow; a warning names each domain that misses
-    its target by more than ``enough`` of it."""
+    rows.  Steps end when all targets are met or no step brings the worst miss
+    down; a warning names each domain that misses its target by more than
+    ``enough`` of it."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batch):
         found = texts(batch)
-        chances = shared.value.chances(np.array([byte_pairs(t) for t in found]))
+        chances = np.concatenate([shared.value.chances(np.array([byte_pairs(t) for t in found[i:i + SCORED_ROWS]]))
+                                  for i in range(0, len(found), SCORED_ROWS)])
         return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
                 "n_tokens": [len(Words(t.encode("utf-8"))) for t in found], "chances": list(chances)}
 
     known = stored(map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), rows,
                                "doc_id long, text_key long, n_tokens long, chances array<double>"), "chances")
     share = np.array(list(targets.values())) / sum(targets.values())
-
     start = max(1.0, least)
 
-    def totals(push: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def rates(chances: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each step lowers the rates by the domains' pushes, then puts those
+        below the least rate back on it.  Also tells which the last step left free."""
+        found, free = np.full(len(chances), start), np.ones(len(chances), bool)
+        for step in steps:
+            moved = found - chances @ step
+            found, free = np.maximum(least, moved), moved >= least
+        return found, free
+
+    def totals(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens by domain, and how they fall with each domain's push."""
         def sums(batch):
             n = batch.column("n_tokens").to_numpy()
-            chances = batch.column("chances").flatten().to_numpy().reshape(len(n), len(push))
-            free = start - chances @ push
-            falls = (chances * (n * (free >= least))[:, None]).T @ chances
-            found = np.concatenate([(n * np.maximum(free, least)) @ chances, falls.ravel()])
+            chances = batch.column("chances").flatten().to_numpy().reshape(len(n), len(share))
+            found, free = rates(chances, steps)
+            falls = (chances * (n * free)[:, None]).T @ chances
+            found = np.concatenate([(n * found) @ chances, falls.ravel()])
             return {"at": np.arange(len(found)), "total": found}
 
-        found = np.zeros(len(push) * (len(push) + 1))
+        found = np.zeros(len(share) * (len(share) + 1))
         for r in map_batches(known.select("n_tokens", "chances"), sums, "at int, total double").groupBy("at").agg(F.sum("total")).collect():
             found[r[0]] = r[1]
-        return found[:len(push)], found[len(push):].reshape(len(push), len(push))
+        return found[:len(share)], found[len(share):].reshape(len(share), len(share))
 
-    push = np.zeros(len(share))
-    have, falls = totals(push)
+    steps = np.zeros((0, len(share)))
+    have, falls = totals(steps)
     size = have / start
-    wanted = share * (total or (max(size * least / np.maximum(share, 1e-12)) if least else size.sum()))
-    # Pushes have a small price, so that targets out of reach don't drive them without end.
-    price = enough / 10 * np.maximum(size, 1.0)
+    wanted = share * (total or ((size * least / np.maximum(share, 1e-12)).max(initial=0.0) if least else size.sum()))
     reachable, part = size >= 1, 1.0
-    while part > 1e-3:
-        gap = np.where(reachable, have - wanted - price * push, 0.0)
-        if (np.abs(gap) <= enough / 10 * wanted).all():
-            break
-        step, part = np.where(reachable, np.linalg.solve(falls + np.diag(price), gap), 0.0), 2.0
-        ahead = -np.inf
-        while ahead < -1e-3 * (gap @ step) and part > 1e-3:  # beyond the best point along the step
+    miss = lambda tokens: np.abs(np.where(reachable, tokens / np.maximum(wanted, 1e-12) - 1, 0.0)).max(initial=0.0)
+    # The gradient of the squared gaps, scaled by the totals for pairs of domains, is the push that would close the gaps at once
+    # if no rate met its bound.
+    while miss(have) > enough / 10 and part > 1e-3:
+        push = np.where(reachable, np.linalg.solve(falls + np.diag(1e-9 * np.maximum(size, 1.0)), np.where(reachable, have - wanted, 0.0)), 0.0)
+        part, best = 2.0, miss(have)
+        while part > 1e-3:
             part /= 2
-            have, falls = totals(push + part * step)
-            ahead = (have - wanted - price * (push + part * step)) @ step
-        push = push + part * step
+            further = np.vstack([steps, part * push])
+            tokens, slopes = totals(further)
+            if miss(tokens) < (1 - part / 10) * best:
+                steps, have, falls = further, tokens, slopes
+                break
     missed = {k: f"{h / w - 1:+.2%}" for k, h, w in zip(targets, have, wanted) if abs(h - w) > enough * w}
     if missed:
         warnings.warn(f"domains miss their target tokens: {missed}")
-    lowered = sum((F.col("chances")[k] * float(p) for k, p in enumerate(push)), F.lit(0.0))
-    return known.withColumn("rate", F.greatest(F.lit(float(least)), F.lit(start) - lowered))
+    rate = F.lit(start)
+    for step in steps:
+        lowered = sum((F.col("chances")[k] * float(p) for k, p in enumerate(step)), F.lit(0.0))
+        rate = F.greatest(F.lit(float(least)), rate - lowered)
+    return known.withColumn("rate", rate)
 
 
 def mixed(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` with each row repeated as often as its rate says: the whole
     part of the rate, and once more with the chance of the rest, drawn from a
     hash of the document, so the same rows come out every time."""
-    found = rates.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("rate").alias("_rate"))
-    found = found.dropDuplicates(["_doc", "_key"])
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_doc", "_key"), F.lit(1 << 30)) / (1 << 30)
-    times = F.floor(F.col("_rate") + draw).cast("int")
-    return docs.join(found, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)
+    [rated, copy] = free_names(docs, "rated", "copy")
+    found = rates.dropDuplicates(["doc_id", "text_key"]).select(F.struct("doc_id", "text_key", "rate").alias(rated))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{rated}.doc_id")) & (F.xxhash64("text") == F.col(f"{rated}.text_key"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), f"{rated}.doc_id", f"{rated}.text_key"), F.lit(1 << 30)) / (1 << 30)
+    times = F.floor(F.col(f"{rated}.rate") + draw).cast("int")
+    return docs.join(found, same).withColumn(copy, F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import map_batches, stored, texts
+from tidemark.llm.frames import free_names, map_batches, stored, texts
 from tidemark.llm.word_hashes import Words, sequence_hashes
 
 
@@ -75,10 +75,12 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         "doc_id long, text_key long, n_words long, words_sha256 string, halves array<long>, starts array<int>"), "anchors")
 
     # Whole copies of an earlier document lose everything a window covers, which is all or nothing.
-    first = hashed.groupBy("words_sha256").agg(F.min("doc_id").alias("first"))
+    # Grouped tables are stored before a join on the same key, so that the join can split a very common key.
+    first = stored(hashed.groupBy("words_sha256").agg(F.min("doc_id").alias("first")), "first-copies")
     marks = hashed.filter("doc_id is not null").select("doc_id", F.explode(F.arrays_zip("halves", "starts")).alias("m"))
     marks = marks.select("doc_id", F.col("m.halves").alias("half"), F.col("m.starts").alias("start"))
     shared = marks.groupBy("half").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("half")
+    shared = stored(shared, "shared-anchors")
     # A document's surviving anchors: bounded by its own length.
     survivors = marks.join(shared, "half").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     originals = first.select(F.col("first").alias("doc_id")).distinct()
@@ -97,7 +99,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     windows = windows.select("doc_id", "text_key", F.explode(F.arrays_zip("hashes", "starts")).alias("w"))
     windows = windows.select("doc_id", "text_key", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    covered = (windows.join(earliest.select("hash", "a"), "hash").filter("a < doc_id")
+    covered = (windows.join(stored(earliest.select("hash", "a"), "earliest-windows"), "hash").filter("a < doc_id")
                .groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("covered")))
 
     def cut(batch):
@@ -119,6 +121,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """``docs`` without the words that ``repeated_passages`` finds.  Texts that
     lose nothing stay as they are; the columns and rows of ``docs`` stay too."""
     found = repeated_passages(docs, window).filter("kept_text is not null")
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("kept_text").alias("_kept")).distinct()
-    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(found, same, "left").withColumn("text", F.coalesce("_kept", "text")).select(docs.columns)
+    [cut] = free_names(docs, "cut")
+    found = found.select(F.struct("doc_id", "text_key", "kept_text").alias(cut)).distinct()
+    same = (F.col("doc_id") == F.col(f"{cut}.doc_id")) & (F.xxhash64("text") == F.col(f"{cut}.text_key"))
+    return docs.join(found, same, "left").withColumn("text", F.coalesce(f"{cut}.kept_text", "text")).select(docs.columns)

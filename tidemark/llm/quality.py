@@ -17,7 +17,8 @@ from tidemark.llm import linear
 from tidemark.llm.frames import map_batches, stored, texts
 from tidemark.llm.word_hashes import Words
 
-SURE = 1e-4  # chances are kept this far from 0 and 1
+SURE = 1e-4        # chances are kept this far from 0 and 1
+MOST_WEIGHT = 1e6  # documents an expectation is worth where groups don't differ
 
 
 def _byte_classes() -> np.ndarray:
@@ -69,19 +70,23 @@ def _logit(p: Column) -> Column:
 
 def _weight(groups: DataFrame, expected: str) -> float:
     """How many documents the expectation from the level above is worth: the
-    less the means of ``groups`` (n, mean) differ from it beyond chance, the more."""
-    spread = F.pow(F.col("mean") - F.col(expected), 2)
-    chance = F.col(expected) * (1 - F.col(expected))
-    s = groups.agg(F.sum(F.col("n") * spread).alias("spread"), F.sum(chance).alias("by_chance"),
-                   F.sum(F.col("n") * chance).alias("scale")).first()
-    beyond = (s["spread"] or 0.0) - (s["by_chance"] or 0.0)
-    return min(max(s["scale"] / beyond, 1.0), 1e6) if beyond > 0 else 1e6
+    spread of chances inside ``groups`` (n, sum, squares) over the spread of
+    the groups' own means around ``expected``, both estimated from all of them."""
+    inside = F.col("squares") - F.pow("sum", F.lit(2)) / F.col("n")
+    around = F.col("n") * F.pow(F.col("sum") / F.col("n") - F.col(expected), 2)
+    s = groups.agg(F.sum(inside).alias("inside"), F.sum(around).alias("around"), F.sum("n").alias("n"), F.count("*").alias("groups")).first()
+    if not s["n"] or s["n"] == s["groups"]:
+        return MOST_WEIGHT
+    variance = max(s["inside"], 0.0) / (s["n"] - s["groups"])
+    between = (s["around"] - s["groups"] * variance) / s["n"]  # what chance alone doesn't explain
+    return min(max(variance / between, 1e-3), MOST_WEIGHT) if between > 0 else MOST_WEIGHT
 
 
 def judge(docs: DataFrame, model: linear.LinearModel, host: str, path: str, least: float = 0.5) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text and the named host and path
     columns): doc_id, text_chance (of being good, by the text alone),
-    host_chance and path_chance (what its host and path lead to expect),
+    host_chance and path_chance (what the other documents of its host and path
+    lead to expect),
     quality (all combined, 0 to 1) and kept (quality of at least ``least``).
 
     A null host or path is a group of its own; a null text is empty; repeated
@@ -96,16 +101,22 @@ def judge(docs: DataFrame, model: linear.LinearModel, host: str, path: str, leas
                                             F.col(path).cast("string").alias("path")),
                                 rows, "doc_id long, host string, path string, text_chance double"), "quality")
     overall = scored.agg(F.avg("text_chance")).first()[0] or 0.5
-    paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_chance").alias("sum"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
-    hosts = hosts.withColumns({"mean": F.col("sum") / F.col("n"), "expected": F.lit(float(overall))})
-    weight = _weight(hosts, "expected")
-    hosts = hosts.select(F.col("host").alias("h"), ((F.col("sum") + weight * F.col("expected")) / (F.col("n") + weight)).alias("host_chance"))
-    paths = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).drop("h").withColumn("mean", F.col("sum") / F.col("n")), "paths")
-    weight = _weight(paths, "host_chance")
-    paths = paths.select(F.col("host").alias("h"), F.col("path").alias("p"), "host_chance",
-                         ((F.col("sum") + weight * F.col("host_chance")) / (F.col("n") + weight)).alias("path_chance"))
+    paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_chance").alias("sum"),
+                                               F.sum(F.pow("text_chance", F.lit(2))).alias("squares"))
+    hosts = stored(paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "sum", "squares")])
+                   .withColumn("overall", F.lit(float(overall))), "hosts")
+    host_weight = _weight(hosts, "overall")
+    shrunk = (F.col("sum") + host_weight * overall) / (F.col("n") + host_weight)
+    hosts = hosts.select(F.col("host").alias("h"), F.col("n").alias("host_n"), F.col("sum").alias("host_sum"), shrunk.alias("host_mean"))
+    paths = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).drop("h"), "paths")
+    path_weight = _weight(paths, "host_mean")
+    paths = paths.select(F.col("host").alias("h"), F.col("path").alias("p"), "n", "sum", "host_n", "host_sum")
+
+    # What a document's host and path lead to expect comes from their other documents.
     same = F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p"))
+    host_chance = (F.col("host_sum") - F.col("text_chance") + host_weight * overall) / (F.col("host_n") - 1 + host_weight)
+    path_chance = (F.col("sum") - F.col("text_chance") + path_weight * F.col("host_chance")) / (F.col("n") - 1 + path_weight)
     combined = _logit(F.col("text_chance")) - _logit(F.lit(float(overall))) + _logit(F.col("path_chance"))
-    return (scored.join(paths, same).withColumn("quality", 1 / (1 + F.exp(-combined)))
+    return (scored.join(paths, same).withColumn("host_chance", host_chance).withColumn("path_chance", path_chance)
+            .withColumn("quality", 1 / (1 + F.exp(-combined)))
             .select("doc_id", "text_chance", "host_chance", "path_chance", "quality", (F.col("quality") >= least).alias("kept")))

@@ -142,14 +142,17 @@ def judge(docs: DataFrame, labels: DataFrame, fewest_words: int = 50, most_repea
     fewer than ``fewest_words`` words or over ``most_repeats`` of them
     repeated; outlier_score; and kept.  Words are split at ASCII white space.
 
-    The forest grows from the statistics of at most ``sample`` documents that
-    pass the two plain rules, picked by a hash of their doc_id; ``labels``
-    (doc_id, quality) set its limit.  A null text has no words; repeated rows
+    The forest grows from the statistics of about ``sample`` documents that
+    pass the two plain rules, all of them if there are fewer, picked by a hash
+    of their doc_id; ``labels`` (doc_id, quality) set its limit.  A null text has no words; repeated rows
     are judged alike; other columns are ignored; an empty table gives no
     rows."""
     failed = (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeats * F.col("n_words"))
     found = measured(docs).withColumn("base_failed", failed)
-    picked = found.filter("not base_failed").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("shares").toPandas()
+    passed = found.filter("not base_failed")
+    share = sample / max(1, passed.count())
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53)
+    picked = passed.filter(draw < share).select("shares").toPandas()
     rows = np.array(picked["shares"].tolist(), float).reshape(len(picked), len(SHARES))
     forest = docs.sparkSession.sparkContext.broadcast(grow_forest(np.unique(rows, axis=0)))
 

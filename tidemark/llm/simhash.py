@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.frames import map_batches, stored, texts
+from tidemark.llm.frames import free_names, map_batches, stored, texts
 
 BITS = 64
 SEED = 42
@@ -97,7 +97,8 @@ def _neighbour_links(prints: DataFrame, distance: int) -> DataFrame:
     at most one for each fingerprint and neighbour."""
     near = (prints.withColumn("flip", F.explode(_flips(distance)))
             .select("print", F.col("print").bitwiseXOR(F.col("flip.mask")).alias("near"), F.col("flip.bits").alias("bits")))
-    centre = near.filter(F.col("bits") <= distance // 2).groupBy("near").agg(F.min("print").alias("centre"))
+    # Stored, so that the join can split the neighbour of very many fingerprints.
+    centre = stored(near.filter(F.col("bits") <= distance // 2).groupBy("near").agg(F.min("print").alias("centre")), "centres")
     return near.join(centre, "near").filter("print <> centre").select(F.col("print").alias("a"), F.col("centre").alias("b"))
 
 
@@ -109,7 +110,7 @@ def links(prints: DataFrame, distance: int, segments: int = 16) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(i).alias("chain"), F.col("print").bitwiseAND(_signed(exact)).alias("key"))
                      for i, (exact, _) in enumerate(chains)])
     keyed = prints.select("print", F.explode(keys).alias("k")).select("print", "k.*")
-    sizes = keyed.groupBy("chain", "key").agg(F.count("*").alias("n")).filter("n > 1")
+    sizes = stored(keyed.groupBy("chain", "key").agg(F.count("*").alias("n")).filter("n > 1"), "chain-sizes")
     keyed = stored(keyed.join(sizes, ["chain", "key"]), "chains")
 
     few = keyed.filter(F.col("n") <= PAIR_LIMIT)
@@ -142,7 +143,7 @@ def near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3) -> Dat
     groups = (distinct.join(found.withColumnRenamed("node", "print"), "print", "left")
               .withColumn("component", F.coalesce("component", "print")))
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(least, "component").select("print", "component_id")
+    named = stored(groups.join(least, "component").select("print", "component_id"), "named-fingerprints")
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -152,7 +153,7 @@ def one_of_each(docs: DataFrame, distance: int = 2, shingle: int = 3) -> DataFra
     with the smallest doc_id, and all columns.  Repeated rows are kept once;
     rows without a doc_id all stay."""
     groups = near_duplicates(docs, distance, shingle)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = (docs.filter("doc_id is not null").join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    first, [text_key] = groups.filter("doc_id = component_id").select("doc_id").distinct(), free_names(docs, "text_key")
+    kept = (docs.filter("doc_id is not null").join(first, "doc_id", "left_semi").withColumn(text_key, F.xxhash64("text"))
+            .dropDuplicates(["doc_id", text_key]).select(docs.columns))
     return kept.unionByName(docs.filter("doc_id is null"))

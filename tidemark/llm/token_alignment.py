@@ -30,6 +30,7 @@ from tidemark.llm.frames import map_batches, stored, texts
 
 PIECE_ENDS = 32_768     # token ends in a full piece
 BATCH_TOKENS = 400_000  # about as many tokens are held or merged at a time
+REMEMBERED_WORDS = 150_000  # whose ids a worker keeps, for each tokenizer
 KNOWN_PAIRS = 1 << 19   # most id pairs whose counts every task holds; the others are joined
 
 
@@ -55,7 +56,7 @@ class TwoTokenizers:
     text, after one space; special strings in a text are plain text."""
 
     def __init__(self, a_definition: str, b_model: bytes):
-        self._a, self._b = TokenEncoder(a_definition), PieceEncoder(b_model)
+        self._a, self._b = TokenEncoder(a_definition, REMEMBERED_WORDS), PieceEncoder(b_model, REMEMBERED_WORDS)
         self._a.library.encode_special_tokens = True
         letters = {ord(c): b for b, c in BYTE_LETTERS.items()}
         a_tokens = [(self._a.library.id_to_token(i) or "").translate(letters) for i in range(self._a.library.get_vocab_size())]
@@ -65,17 +66,18 @@ class TwoTokenizers:
         self.b = Spelling([bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode("utf-8")
                            for i, p in enumerate(library.id_to_piece(list(range(library.get_piece_size()))))])
         most = max(len(self.a.lengths), len(self.b.lengths))
-        numbers = np.array([str(i).encode() for i in range(most)])
-        self.digits = numbers.view(np.uint8).reshape(most, -1)  # each id's decimal digits, filled up with zero bytes
+        # Each id's decimal digits as the bytes of one number, the last of them free for a mark.
+        self.digits = np.array([str(i).encode() for i in range(most)], "S8").view("<u8")
+        self.id_type = np.uint16 if most <= 1 << 16 else np.uint32
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids by A and by B; none where the text is empty or either doesn't spell it."""
         if text:
             raw = b" " + text.encode("utf-8")
-            a, b = (np.frombuffer(ids, np.uint32).astype(np.int32) for ids in (self._a.encode(" " + text), self._b.encode(text)))
+            a, b = (np.frombuffer(ids, np.uint32).astype(self.id_type) for ids in (self._a.encode(" " + text), self._b.encode(text)))
             if self.a.spells(a, raw) and self.b.spells(b, raw):
                 return a, b
-        return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return np.zeros(0, self.id_type), np.zeros(0, self.id_type)
 
 
 @lru_cache(maxsize=1)
@@ -103,13 +105,14 @@ class Pieces:
     """The pieces in an Arrow batch, side by side in one range of positions, so
     that all are merged at once but none meets its neighbour."""
 
-    def __init__(self, batch: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
+    def __init__(self, batch: pa.RecordBatch, both: TwoTokenizers):
         column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
         self.n = np.arange(batch.num_rows)
         sides, spans = [], np.zeros(batch.num_rows, np.int64)
-        for side, lengths in (("a", a_lengths), ("b", b_lengths)):
-            lists = batch.column(side)
-            counts, ids = lists.value_lengths().to_numpy(zero_copy_only=False), lists.flatten().to_numpy()
+        for side, lengths in (("a", both.a.lengths), ("b", both.b.lengths)):
+            held = batch.column(side).to_pylist()
+            ids = np.frombuffer(b"".join(held), both.id_type)
+            counts = np.array([len(h) for h in held], np.int64) // ids.itemsize
             owner, sums = np.repeat(self.n, counts), np.concatenate([[0], np.cumsum(lengths[ids])])
             firsts = np.cumsum(counts) - counts
             before = column(f"{side}_start") - sums[firsts]
@@ -139,21 +142,17 @@ class Pieces:
         ids of A in the piece lacks the bar."""
         closed = self.b_ends[self.closes]
         a, b = self.a_inside, self.b_inside
-        sides = [(self.a_ids[a], self.a_owner[a], self.a_ends[a], b",|"), (self.b_ids[b], self.b_owner[b], self.b_ends[b], b",;")]
+        sides = [(self.a_ids[a], self.a_owner[a], self.a_ends[a], b"|,"), (self.b_ids[b], self.b_owner[b], self.b_ends[b], b";,")]
         # A group is known by its piece and the closed groups before it.
         groups = [np.searchsorted(closed, ends, "left") + owner for _, owner, ends, _ in sides]
         places = [np.arange(len(groups[0])) + np.searchsorted(groups[1], groups[0], "left"),
                   np.arange(len(groups[1])) + np.searchsorted(groups[0], groups[1], "right")]
-        width = digits.shape[1]
-        text = np.zeros((sum(map(len, groups)), width + 1), np.uint8)
-        owners = np.zeros(len(text), np.int64)
-        for (ids, owner, _, marks), group, place in zip(sides, groups, places):
+        text = np.zeros(sum(map(len, groups)), "<u8")
+        for (ids, _, _, marks), group, place in zip(sides, groups, places):
             last = np.append(group[1:] != group[:-1], True)[:len(group)]
-            text[place, :width] = digits[ids]
-            text[place, width] = np.where(last, marks[1], marks[0])
-            owners[place] = owner
-        ends = np.searchsorted(owners, self.n, "right")
-        return [text[s:e].tobytes().replace(b"\0", b"") for s, e in zip(np.append(0, ends[:-1]), ends)]
+            text[place] = digits[ids] | np.where(last, *(np.uint64(m << 56) for m in marks))
+        ends = np.cumsum(sum(np.bincount(owner, minlength=len(self.n)) for _, owner, _, _ in sides))
+        return [text[s:e].tobytes().translate(None, b"\0") for s, e in zip(np.append(0, ends[:-1]), ends)]
 
 
 def joined_groups(parts: list[tuple[bytes, bool]]) -> bytes:
@@ -174,7 +173,7 @@ def joined_groups(parts: list[tuple[bytes, bool]]) -> bytes:
     return b";".join(done)
 
 
-PIECES = "row long, doc_id long, piece int, pieces int, a_start long, b_start long, n_a long, n_b long, a array<int>, b array<int>"
+PIECES = "row long, doc_id long, piece int, pieces int, a_start long, b_start long, n_a long, n_b long, a binary, b binary"
 
 
 def read_tokenizers(spark: SparkSession, a_file: str, b_file: str) -> Broadcast:
@@ -185,8 +184,8 @@ def read_tokenizers(spark: SparkSession, a_file: str, b_file: str) -> Broadcast:
 def token_pieces(docs: DataFrame, files: Broadcast, size: int = PIECE_ENDS) -> DataFrame:
     """The tokens of each row of ``docs`` (doc_id, text) by both tokenizers, in
     pieces of ``size`` token ends.  ``row`` numbers the rows of ``docs``; n_a
-    and n_b tokens end in the piece, and one more of each, if there is one,
-    reaches beyond it."""
+    and n_b tokens end in the piece; a and b hold their ids, and one more, if
+    there is one, that reaches beyond it."""
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def cut(both: TwoTokenizers, text: str) -> Iterator[tuple]:
@@ -195,7 +194,7 @@ def token_pieces(docs: DataFrame, files: Broadcast, size: int = PIECE_ENDS) -> D
         edges = cuts(a_ends, b_ends, size).tolist() if len(a) else [[0, 0], [0, 0]]
         for piece, ((i, j), (i_next, j_next)) in enumerate(zip(edges[:-1], edges[1:])):
             yield (piece, len(edges) - 1, a_ends[i - 1] if i else 0, b_ends[j - 1] if j else 0, i_next - i, j_next - j,
-                   a[i:i_next + 1], b[j:j_next + 1])
+                   a[i:i_next + 1].tobytes(), b[j:j_next + 1].tobytes())
 
     def arrow(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -206,7 +205,7 @@ def token_pieces(docs: DataFrame, files: Broadcast, size: int = PIECE_ENDS) -> D
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 for piece in cut(both, text):
                     held.append((row, doc_id, *piece))
-                    tokens += len(piece[-1]) + len(piece[-2])
+                    tokens += piece[4] + piece[5]
                 row += 1
                 if tokens > BATCH_TOKENS:
                     yield arrow(held)
@@ -229,7 +228,7 @@ def _map_pieces(pieces: DataFrame, files: Broadcast, rows: Callable[[pa.RecordBa
             edges = [0, *(np.flatnonzero(np.diff(tokens)) + 1).tolist(), batch.num_rows]
             for start, end in zip(edges[:-1], edges[1:]):
                 part = batch.slice(start, end - start)
-                columns = rows(part, Pieces(part, both.a.lengths, both.b.lengths), both)
+                columns = rows(part, Pieces(part, both), both)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in target], schema=target)
 
     return pieces.mapInArrow(run, schema)
