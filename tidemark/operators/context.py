@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import settings as S
-from tidemark.functions import micros, ratio_minus_one, utc_date
+from tidemark.functions import micros, ratio_minus_one
 from tidemark.operators.clean import clean_rows, role_of
 from tidemark.operators.layout import DEFAULT_LAYOUT, SeriesLayout, bounded_windows, number_series
 from tidemark.session import join_small, materialize
@@ -68,47 +68,40 @@ def volatility_series(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) ->
     return volatility_of(context_series(bars, layout))
 
 
-def asof_join(left: DataFrame, right: DataFrame, right_ts_name: str, left_ts: str = "ts",
-              until_day=None) -> DataFrame:
+def asof_join(left: DataFrame, right: DataFrame, right_ts_name: str, left_ts: str = "ts") -> DataFrame:
     """Left backward as-of join on time alone: each left row gets the right row
     with the greatest ``ts`` <= its time (no key, no tolerance), or nulls.
     ``right`` has one row per ``ts`` and its next time in ``_next_ts`` (as the
-    pooled series give).  ``until_day`` is any date on or after the last left
-    day (computed from ``left`` when not given).
-
-    Each right row is the validity interval [ts, _next_ts); it is listed under
-    every UTC day it covers, so the join is an equi-join on the day plus a
-    range check, with exactly one match per left row and no nested loop.  The
-    right rows' ``ts`` comes out as ``right_ts_name``."""
-    last_left_day = until_day
-    if last_left_day is None:
-        last_left_day = left.agg(F.max(utc_date(left_ts)).alias("d")).first()["d"]
-    first_day = utc_date("ts")
-    open_end = F.greatest(first_day, F.lit(last_left_day).cast("date")) if last_left_day else first_day
-    end_day = F.when(F.col("_next_ts").isNull(), open_end).otherwise(
-        utc_date(F.timestamp_micros(micros("_next_ts") - 1)))
+    pooled series give).
+
+    Each right row is valid in [ts, _next_ts).  Time is cut into slots as long
+    as the mean distance of right rows, and a right row is listed under every
+    slot it is valid in: at most two listings per right row altogether, however
+    dense or patchy they are.  So the join is an equi-join on the slot plus a
+    check of the few right rows listed there, with exactly one match per left
+    row and no nested loop.  The right rows' ``ts`` comes out as
+    ``right_ts_name``."""
+    first, last, rows = right.agg(F.min(micros("ts")), F.max(micros("ts")), F.count("*")).first()
+    width = max(1, (last - first) // rows) if rows else 1
+
+    def slot(at):  # times after the last right row share its slot
+        return F.floor((F.least(at, F.lit(last)) - F.lit(first)) / width).cast("long")
+
     keep = [c for c in right.columns if c not in ("ts", "_next_ts")]
-    buckets = right.select(
-        F.col("ts").alias(right_ts_name), F.col("_next_ts"), *keep,
-        F.explode(F.sequence(first_day, end_day)).alias("_day"),
-    )
-    l = left.withColumn("_day", utc_date(left_ts)).alias("_l")
-    r = buckets.alias("_r")
-    cond = ((F.col("_l._day") == F.col("_r._day"))
+    until = F.coalesce(micros("_next_ts") - 1, F.lit(last))
+    listed = right.select(F.col("ts").alias(right_ts_name), "_next_ts", *keep,
+                          F.explode(F.sequence(slot(micros("ts")), slot(until))).alias("_slot"))
+    l = left.withColumn("_slot", slot(micros(left_ts))).alias("_l")
+    r = listed.alias("_r")
+    cond = ((F.col("_l._slot") == F.col("_r._slot"))
             & (F.col(f"_l.{left_ts}") >= F.col(f"_r.{right_ts_name}"))
             & (F.col("_r._next_ts").isNull() | (F.col(f"_l.{left_ts}") < F.col("_r._next_ts"))))
     joined = join_small(l, r, on=cond, how="left")
-    return joined.select("_l.*", *[F.col(f"_r.`{c}`") for c in [right_ts_name] + keep]).drop("_day")
-
-
-def last_day(bars: DataFrame):
-    """Last UTC day of any stored bar time (a cheap one-column scan)."""
-    return bars.agg(F.max(utc_date("ts")).alias("d")).first()["d"]
+    return joined.select("_l.*", *[F.col(f"_r.`{c}`") for c in [right_ts_name] + keep]).drop("_slot")
 
 
 def attach_context(bars_numbered: DataFrame, market: DataFrame, volatility: DataFrame,
-                   layout: SeriesLayout = DEFAULT_LAYOUT, keep_match_ts: bool = False,
-                   until_day=None) -> DataFrame:
+                   keep_match_ts: bool = False) -> DataFrame:
     """Adds market_return_1/5, vix_return_1/5 and vix_close as of each row's ts.
     A matched null stays null; no match gives null; a wholly empty series gives
     0.0 on every row."""
@@ -120,7 +113,7 @@ def attach_context(bars_numbered: DataFrame, market: DataFrame, volatility: Data
             if keep_match_ts:
                 out = out.withColumn(ts_name, F.lit(None).cast("timestamp"))
         else:
-            out = asof_join(out, series.select("ts", "_next_ts", *cols), ts_name, until_day=until_day)
+            out = asof_join(out, series.select("ts", "_next_ts", *cols), ts_name)
             if not keep_match_ts:
                 out = out.drop(ts_name)
     return out

@@ -109,7 +109,8 @@ def outputs_from_states(states: dict[str, np.ndarray], seq: np.ndarray) -> dict[
     return res
 
 
-def _deltas(close: np.ndarray, high: np.ndarray, low: np.ndarray, prev_close: np.ndarray):
+def price_changes(close: np.ndarray, high: np.ndarray, low: np.ndarray, prev_close: np.ndarray):
+    """Close changes and true ranges, given the closes before."""
     delta = close - prev_close
     tr = np.fmax(high - low, np.fmax(np.abs(high - prev_close), np.abs(low - prev_close)))
     return delta, tr
@@ -144,7 +145,7 @@ def _chunk_summaries(chunked: DataFrame, keys: Sequence[str], seq: str, key_type
         pdf = pdf.sort_values(seq)
         close = pdf["close"].to_numpy(dtype="float64")
         prev = np.concatenate(([np.nan], close[:-1]))
-        delta, tr = _deltas(close, pdf["high"].to_numpy(dtype="float64"), pdf["low"].to_numpy(dtype="float64"), prev)
+        delta, tr = price_changes(close, pdf["high"].to_numpy(dtype="float64"), pdf["low"].to_numpy(dtype="float64"), prev)
         own = ~pdf[HALO].to_numpy()
         s = pdf[seq].to_numpy()[own]
         chunk = int(pdf[CHUNK].iloc[0])

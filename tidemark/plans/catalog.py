@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark import settings as S
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import clean_bars, is_clean, is_tradable, number_bars
-from tidemark.operators.context import (asof_join, attach_context, context_series, last_day, market_of,
+from tidemark.operators.context import (asof_join, attach_context, context_series, market_of,
                                         market_series, volatility_of, volatility_series)
 from tidemark.operators.layout import CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows
 from tidemark.operators.recurrences import add_recurrences
@@ -223,10 +223,9 @@ def volatility_series_job(spark, data_dir):
 
 def _matched(bars: DataFrame) -> DataFrame:
     clean = clean_bars(bars).select(*KEYS)
-    until = last_day(bars)
     series = context_series(bars)
-    out = asof_join(clean, market_of(series).select("ts", "_next_ts"), "market_ts", until_day=until)
-    return asof_join(out, volatility_of(series).select("ts", "_next_ts"), "vix_ts", until_day=until)
+    out = asof_join(clean, market_of(series).select("ts", "_next_ts"), "market_ts")
+    return asof_join(out, volatility_of(series).select("ts", "_next_ts"), "vix_ts")
 
 
 def asof_context_job(spark, data_dir):
@@ -238,8 +237,7 @@ def context_features_job(spark, data_dir):
     """Market and volatility returns and level as of each clean bar."""
     bars = _bars(spark, data_dir)
     series = context_series(bars)
-    d = attach_context(clean_bars(bars).select(*KEYS), market_of(series), volatility_of(series),
-                       until_day=last_day(bars))
+    d = attach_context(clean_bars(bars).select(*KEYS), market_of(series), volatility_of(series))
     return (d.select(*KEYS, *S.MARKET_COLUMNS, *S.VOLATILITY_COLUMNS))
 
 

@@ -9,13 +9,15 @@ from tidemark import settings as S
 from tidemark.functions import finite_or_null
 from tidemark.operators import indicators as I
 from tidemark.operators.clean import is_tradable, number_bars
-from tidemark.operators.context import attach_context, context_series, last_day, market_of, volatility_of
+from tidemark.operators.context import attach_context, context_series, market_of, volatility_of
 from tidemark.operators.layout import (CHUNK, DEFAULT_LAYOUT, SERIES_ROWS, SeriesLayout, bounded_windows, chunk_window,
                                       long_series, with_chunks)
 from tidemark.session import join_small
+from tidemark.operators.recent import recent_bars
 from tidemark.operators.recurrences import add_recurrences, chunk_start_states
 
 KEY_COLUMNS = ("symbol", "seq", "ts")
+NEXT_TS = "next_ts"
 
 
 def recurrence_starts(numbered: DataFrame, stats: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT):
@@ -28,15 +30,18 @@ def recurrence_starts(numbered: DataFrame, stats: DataFrame, layout: SeriesLayou
 
 
 def indicator_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, include_target: bool = True,
-                    numbered: DataFrame | None = None, stats: DataFrame | None = None) -> DataFrame:
+                    numbered: DataFrame | None = None, stats: DataFrame | None = None,
+                    keep_next_ts: bool = False) -> DataFrame:
     """Clean bars with every per-symbol indicator (no context, no calendar).
-    Also carries ``true_range``.  One shuffle by (symbol, chunk) serves the
+    Also carries ``true_range`` and, with ``keep_next_ts``, the time of the
+    bar that gives the label.  One shuffle by (symbol, chunk) serves the
     offset windows and the grouped pass of rolling frames and recurrences."""
     if numbered is None:
         numbered, stats = number_bars(bars, layout, with_stats=True)
     lookahead = 1 if include_target else 0
     chunked = with_chunks(numbered, "seq", S.MAX_LOOKBACK, layout, lookahead)
-    windowed = chunked.select("*", *I.offset_columns(chunk_window(["symbol"], "seq"), include_target))
+    w = chunk_window(["symbol"], "seq")
+    windowed = chunked.select("*", *I.offset_columns(w, include_target), *([F.lead("ts", 1).over(w).alias(NEXT_TS)] if keep_next_ts else []))
     starts = recurrence_starts(numbered, stats, layout)
     out = add_recurrences(windowed, starts, ["symbol"], "seq", rolling=True)
     return out.drop(CHUNK, "close_delta")
@@ -44,21 +49,26 @@ def indicator_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, incl
 
 def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesLayout = DEFAULT_LAYOUT,
                    keep_match_ts: bool = False, only_tradable: bool = False,
-                   only_latest: bool = False) -> DataFrame:
+                   keep_next_ts: bool = False) -> DataFrame:
     """symbol, seq, ts, the 59 features in model order and, with
     ``include_target``, target_return.  Context symbols stay in the output
     unless ``only_tradable`` (they still feed the context series);
-    ``only_latest`` keeps each symbol's last row.
+    ``keep_next_ts`` adds next_ts, the time of the bar that target_return looks
+    ahead to.
     Non-finite values come out as null."""
     numbered, stats = number_bars(bars, layout, with_stats=True)
     if only_tradable:
         numbered = numbered.filter(is_tradable("symbol"))
-    ind = indicator_frame(bars, layout, include_target, numbered=numbered, stats=stats)
-    if only_latest:
-        ind = ind.filter(F.col("seq") == F.col(SERIES_ROWS))
+    ind = indicator_frame(bars, layout, include_target, numbered=numbered, stats=stats, keep_next_ts=keep_next_ts)
+    return with_context(ind, bars, layout, include_target, keep_match_ts, keep_next_ts)
+
+
+def with_context(indicators: DataFrame, bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, include_target: bool = False,
+                 keep_match_ts: bool = False, keep_next_ts: bool = False) -> DataFrame:
+    """Completes rows of per-symbol indicators to feature rows: market and
+    volatility context from ``bars`` as of each row's time, and the calendar."""
     series = context_series(bars, layout)
-    ctx = attach_context(ind, market_of(series), volatility_of(series), layout,
-                         keep_match_ts=keep_match_ts, until_day=last_day(bars))
+    ctx = attach_context(indicators, market_of(series), volatility_of(series), keep_match_ts)
     ctx = ctx.select("*", *I.calendar_columns("ts"))
     cols = [F.col(c) for c in KEY_COLUMNS]
     cols += [finite_or_null(c).alias(c) for c in S.FEATURE_COLUMNS]
@@ -66,13 +76,20 @@ def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesL
         cols.append(finite_or_null(S.LABEL_COLUMN).alias(S.LABEL_COLUMN))
     if keep_match_ts:
         cols += [F.col("market_ts"), F.col("vix_ts")]
+    if keep_next_ts:
+        cols.append(F.col(NEXT_TS))
     return ctx.select(*cols)
 
 
 def latest_features(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The features of each tradable symbol's last clean bar.  Context and
-    calendar are attached to these rows only."""
-    return build_features(bars, include_target=False, layout=layout, only_tradable=True, only_latest=True)
+    """The features of each tradable symbol's last clean bar, computed from the
+    recent end of its series; context and calendar are attached to these rows
+    only."""
+    recent, skipped = recent_bars(bars.filter(is_tradable("symbol")))
+    numbered, stats = number_bars(recent, layout, with_stats=True)
+    ind = indicator_frame(recent, layout, include_target=False, numbered=numbered, stats=stats)
+    ind = join_small(ind.filter(F.col("seq") == F.col(SERIES_ROWS)), skipped, on="symbol")
+    return with_context(ind.withColumn("seq", F.col("seq") + F.col("skipped")), bars, layout)
 
 
 def latest_feature_rows(features: DataFrame) -> DataFrame:

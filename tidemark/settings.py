@@ -64,6 +64,7 @@ MODEL_LEARNING_RATE = 0.05
 MODEL_MAX_DEPTH = 5
 MODEL_MIN_LEAF_ROWS = 20
 MODEL_MAX_BINS = 255
+MODEL_ROWS_PER_TASK = 50_000
 HOLDOUT_FRACTION = 0.2
 MIN_TRAINING_ROWS = 10
 TRAINING_MODE = "all_stocks"
