@@ -88,13 +88,13 @@ def document_rates(docs: DataFrame, model: linear.LinearModel, targets: dict[str
     the order of ``targets``) and rate.
 
     Rates are at least ``least`` and make the expected tokens of each domain
-    match its target share of ``total`` tokens, by default as few as keep every
-    domain at least as large as it is times ``least`` (all tokens there are if
-    ``least`` is 0).  A domain without text can't reach its target.  A null text is empty and has
-    no tokens; repeated rows each have their rate; an empty table gives no
-    rows.  Steps end when all targets are met or no step brings the worst miss
-    down; a warning names each domain that misses its target by more than
-    ``enough`` of it."""
+    match its target share of ``total`` tokens, by default as few as the least
+    rate allows (all tokens there are if ``least`` is 0).  A domain without
+    text can't reach its target.  A null text is empty and has no tokens;
+    repeated rows each have their rate; an empty table gives no rows.  Steps
+    end when all targets are met or no step brings the worst miss down much; a
+    warning names each domain that misses its target by more than ``enough`` of
+    it."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batch):
@@ -133,25 +133,31 @@ def document_rates(docs: DataFrame, model: linear.LinearModel, targets: dict[str
             found[r[0]] = r[1]
         return found[:len(share)], found[len(share):].reshape(len(share), len(share))
 
+    def wanted(have: np.ndarray) -> np.ndarray:
+        """Target tokens; without a total as few as leave no domain above its target."""
+        return share * (total or ((have / np.maximum(share, 1e-12)).max(initial=0.0) if least else size.sum()))
+
+    def miss(have: np.ndarray) -> float:
+        return np.abs(np.where(reachable, have / np.maximum(wanted(have), 1e-12) - 1, 0.0)).max(initial=0.0)
+
     steps = np.zeros((0, len(share)))
     have, falls = totals(steps)
     size = have / start
-    wanted = share * (total or ((size * least / np.maximum(share, 1e-12)).max(initial=0.0) if least else size.sum()))
-    reachable, part = size >= 1, 1.0
-    miss = lambda tokens: np.abs(np.where(reachable, tokens / np.maximum(wanted, 1e-12) - 1, 0.0)).max(initial=0.0)
-    # The gradient of the squared gaps, scaled by the totals for pairs of domains, is the push that would close the gaps at once
-    # if no rate met its bound.
-    while miss(have) > enough / 10 and part > 1e-3:
-        push = np.where(reachable, np.linalg.solve(falls + np.diag(1e-9 * np.maximum(size, 1.0)), np.where(reachable, have - wanted, 0.0)), 0.0)
-        part, best = 2.0, miss(have)
-        while part > 1e-3:
-            part /= 2
+    reachable, parts = size >= 1, (1.0, 0.5, 0.25, 0.125)
+    # The gradient of the squared gaps, scaled by the totals for pairs of domains, is the push that would close all gaps at
+    # once if no rate met its bound.  Each step must bring the worst miss down by a tenth, so there are few.
+    while miss(have) > enough / 10:
+        gap = np.where(reachable, have - wanted(have), 0.0)
+        push = np.where(reachable, np.linalg.solve(falls + np.diag(1e-9 * np.maximum(size, 1.0)), gap), 0.0)
+        for part in parts:
             further = np.vstack([steps, part * push])
             tokens, slopes = totals(further)
-            if miss(tokens) < (1 - part / 10) * best:
+            if miss(tokens) < 0.9 * miss(have):
                 steps, have, falls = further, tokens, slopes
                 break
-    missed = {k: f"{h / w - 1:+.2%}" for k, h, w in zip(targets, have, wanted) if abs(h - w) > enough * w}
+        else:
+            break
+    missed = {k: f"{h / w - 1:+.2%}" for k, h, w in zip(targets, have, wanted(have)) if abs(h - w) > enough * w}
     if missed:
         warnings.warn(f"domains miss their target tokens: {missed}")
     rate = F.lit(start)
