@@ -1,6 +1,6 @@
 """As-of matching, pooled series, time parsing and the zone-aware texts."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import berlin_text, parse_instant, utc_text, utc_weekday, utc_month
 from tidemark.operators.clean import clean_bars
 from tidemark.operators.context import asof_join, market_series, volatility_series
+from tidemark.operators.layout import SeriesLayout
+from tidemark.operators.market_index import chained_index
 
 from tests.helpers import bars_df, utc
 
@@ -93,3 +95,28 @@ def test_berlin_text_round_trips(spark, instant, text):
     assert r["b"] == text
     back = spark.createDataFrame([(r["b"],)], "t string").select(parse_instant("t").alias("ts")).first()["ts"]
     assert utc(back) == instant.replace(microsecond=0)
+
+
+def test_asof_join_over_dense_and_patchy_context(spark):
+    # Made-up context: a row a minute for a day, then a single row weeks later.
+    minutes = [at(0) + timedelta(minutes=i) for i in range(1_440)] + [at(0, day=28)]
+    bars = bars_df(spark, [bar("VIX", t, 10.0 + i) for i, t in enumerate(minutes)])
+    series = volatility_series(bars).select("ts", "_next_ts", "vix_close")
+    times = [at(0) + timedelta(minutes=m, seconds=s) for m, s in ((-1, 0), (0, 0), (7, 30), (1_439, 59), (9_000, 0), (37_439, 0), (37_440, 0), (99_999, 1))]
+    left = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    got = {utc(r["ts"]): utc(r["vix_ts"]) for r in asof_join(left, series, "vix_ts").collect()}
+    assert got == {t: max((m for m in minutes if m <= t), default=None) for t in times}
+
+
+def test_chained_index_follows_one_instrument_at_a_time(spark):
+    spy, qqq = [100.0, 110.0, None, 120.0], [None, 50.0, 55.0, 66.0]
+    rows = [bar(s, at(10 + i), c) for s, closes in (("SPY", spy), ("QQQ", qqq)) for i, c in enumerate(closes) if c]
+    for layout in (SeriesLayout(), SeriesLayout(cell_rows=1, chunk_rows=256)):
+        found = chained_index(bars_df(spark, rows + rows[:1]), layout=layout).orderBy("ts").collect()
+        assert [r["level"] for r in found] == pytest.approx([100, 110, 121, 145.2])
+        assert [r["source_symbol"] for r in found] == [None, "SPY", "QQQ", "QQQ"]
+    assert found[0]["market_return_1"] is None and found[3]["market_return_1"] == pytest.approx(0.2)
+    long = [bar("SPY", at(0) + timedelta(hours=i), 100.0 + i) for i in range(600)]
+    found = chained_index(bars_df(spark, long), layout=SeriesLayout(chunk_rows=256)).orderBy("ts").collect()
+    assert [r["level"] for r in found] == pytest.approx([100.0 + i for i in range(600)])
+    assert found[300]["market_return_5"] == pytest.approx(400 / 395 - 1)

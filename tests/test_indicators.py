@@ -9,6 +9,7 @@ from tidemark.operators import indicators as I
 from tidemark.operators.clean import number_bars
 from tidemark.operators.layout import SeriesLayout, bounded_windows
 from tidemark.operators.recurrences import _ewm
+from tidemark.operators.rolling import _frames
 from tidemark.plans.features import build_features
 
 from tests.helpers import bars_df, by_seq, hourly
@@ -145,3 +146,19 @@ def test_input_order_and_partitioning_change_nothing(spark):
     a = build_features(df).orderBy("symbol", "seq").toPandas()
     b = build_features(shuffled).orderBy("symbol", "seq").toPandas()
     assert a.fillna(-1).round(9).equals(b.fillna(-1).round(9))
+
+
+def test_rolling_statistics_equal_single_frames():
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 7, 50):
+        for size in (n - 1, n, n + 1, 2 * n, 5 * n + 3):
+            x = 1e6 + np.cumsum(rng.normal(size=size))
+            x[size // 2:] = x[size // 2] if size else 0.0  # ends flat
+            got = _frames(x, n, ("mean", "std", "max", "min") if n > 1 else ("mean", "max", "min"))
+            for i in range(size):
+                frame = x[max(0, i - n + 1):i + 1]
+                want = {"mean": frame.mean(), "max": frame.max(), "min": frame.min()}
+                if n > 1 and len(frame) == n:
+                    want["std"] = 0.0 if (frame == frame[0]).all() else (frame - frame[0]).std(ddof=1)
+                for k, v in want.items():
+                    assert got[k][i] == pytest.approx(v, rel=1e-9) if len(frame) == n else np.isnan(got[k][i])

@@ -187,4 +187,5 @@ def test_a_second_ingest_into_a_store_adds_nothing(spark, small_dir, scratch_dir
     assert first > 0 and spark.read.parquet(store).count() == first
     assert catalog.ingest_quotes_job(spark, small_dir, store).count() == 0
     assert spark.read.parquet(store).count() == first
-    assert spark.read.parquet(f"{store}-status").filter("reason is not null").count() > 0
+    status = spark.read.parquet(f"{store}-status")
+    assert status.filter("reason is not null").count() > 0 and status.count() == status.select("fetch_id").distinct().count()

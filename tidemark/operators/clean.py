@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tidemark import settings as S
 from tidemark.functions import finite, micros
@@ -20,17 +21,25 @@ def is_clean(df: DataFrame | None = None):
     return cond
 
 
-def clean_rows(bars: DataFrame) -> DataFrame:
-    """The clean bars, unnumbered: (symbol, ts, open, high, low, close, volume)."""
-    return bars.select("symbol", "ts", *S.BAR_COLUMNS).filter(is_clean())
+def extra_columns(bars: DataFrame) -> list[str]:
+    """Further numeric columns of a bar table, which can serve as model inputs
+    beside the computed features; those named like a feature don't count."""
+    known = {*S.FEATURE_COLUMNS, "seq", S.LABEL_COLUMN}
+    return [f.name for f in bars.schema if isinstance(f.dataType, NumericType) and f.name not in known]
 
 
-def number_bars(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, with_stats: bool = False):
+def clean_rows(bars: DataFrame, extra=()) -> DataFrame:
+    """The clean bars, unnumbered: (symbol, ts, open, high, low, close, volume)
+    and the named ``extra`` columns, which may be null."""
+    return bars.select("symbol", "ts", *S.BAR_COLUMNS, *[F.col(c).cast("double").alias(c) for c in extra]).filter(is_clean())
+
+
+def number_bars(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, with_stats: bool = False, extra=()):
     """Clean bars with ``seq``, the 1-based position in the symbol's series
     ordered by ts, then open, high, low, close, volume; repeated rows keep
     separate positions.  Also carries ``series_rows``.  With ``with_stats``
     returns (frame, per-symbol stats)."""
-    return number_series(clean_rows(bars), ["symbol"], list(S.SERIES_ORDER), micros("ts"), "seq", layout,
+    return number_series(clean_rows(bars, extra), ["symbol"], list(S.SERIES_ORDER), micros("ts"), "seq", layout,
                          with_stats=with_stats)
 
 

@@ -20,7 +20,9 @@ from tidemark.operators.clean import clean_bars, is_clean, is_tradable, number_b
 from tidemark.operators.context import (asof_join, attach_context, context_series, market_of,
                                         market_series, volatility_of, volatility_series)
 from tidemark.operators.layout import CHUNK, DEFAULT_LAYOUT, SeriesLayout, bounded_windows
+from tidemark.operators.market_index import chained_index
 from tidemark.operators.recurrences import add_recurrences
+from tidemark.operators.rolling import rolling_frame
 from tidemark.plans import histories as H
 from tidemark.plans import ingest as G
 from tidemark.plans import monitoring as M
@@ -28,6 +30,8 @@ from tidemark.plans import reports as R
 from tidemark.plans import screens as SC
 from tidemark.plans import training as T
 from tidemark.plans import upkeep as U
+from tidemark.plans.backtest import walk_forward
+from tidemark.plans.evaluation import error_bars
 from tidemark.plans.features import build_features, labelled_rows, latest_features, recurrence_starts
 from tidemark.session import checkpoint_root, materialize, work_dir
 from tidemark.sources import histories as HS
@@ -124,24 +128,24 @@ def bar_returns_job(spark, data_dir):
 def rolling_close_stats_job(spark, data_dir):
     """Rolling mean and sample deviation of the last 5 to 200 closes."""
     names = [f"rolling_{k}_{n}" for n in S.ROLLING_WINDOWS for k in ("mean", "std")]
-    return _windowed(_bars(spark, data_dir), I.rolling_columns, max(S.ROLLING_WINDOWS) - 1, names)
+    return rolling_frame(number_bars(_bars(spark, data_dir)), names).drop("close")
 
 
 def bollinger_bands_job(spark, data_dir):
     """20-row Bollinger middle, upper, lower bands and bandwidth."""
     names = ["bollinger_middle", "bollinger_upper", "bollinger_lower", "bollinger_bandwidth"]
-    return _windowed(_bars(spark, data_dir), I.bollinger_columns, S.BOLLINGER_WINDOW - 1, names)
+    return rolling_frame(number_bars(_bars(spark, data_dir)), names).drop("close")
 
 
 def channel_distance_job(spark, data_dir):
     """Distance from the highest high and lowest low of 20 and 50 rows."""
     names = [f"distance_{k}_{n}" for n in S.CHANNEL_WINDOWS for k in ("high", "low")]
-    return _windowed(_bars(spark, data_dir), I.channel_columns, max(S.CHANNEL_WINDOWS) - 1, names)
+    return rolling_frame(number_bars(_bars(spark, data_dir)), names).drop("close")
 
 
 def close_zscore_job(spark, data_dir):
     """Z-score of the close against its last 20 closes."""
-    return _windowed(_bars(spark, data_dir), I.zscore_columns, S.ZSCORE_WINDOW - 1, [f"zscore_{S.ZSCORE_WINDOW}"])
+    return rolling_frame(number_bars(_bars(spark, data_dir)), [f"zscore_{S.ZSCORE_WINDOW}"]).drop("close")
 
 
 def price_momentum_job(spark, data_dir):
@@ -205,8 +209,7 @@ def bollinger_breakouts_job(spark, data_dir):
     """Tradable bars closing outside their 20-row Bollinger bands."""
     bars = _bars(spark, data_dir)
     numbered = number_bars(bars).filter(is_tradable("symbol"))
-    d = bounded_windows(numbered, ["symbol"], "seq", S.BOLLINGER_WINDOW - 1, I.bollinger_columns)
-    return (SC.bollinger_breakouts(d))
+    return SC.bollinger_breakouts(rolling_frame(numbered, ["bollinger_middle", "bollinger_upper", "bollinger_lower"]))
 
 
 # ------------------------------------------------------------------- context
@@ -216,6 +219,11 @@ def market_series_job(spark, data_dir):
     return (market_series(_bars(spark, data_dir)).drop("_next_ts"))
 
 
+def chained_market_index_job(spark, data_dir):
+    """A market index that a change of index symbol doesn't move."""
+    return chained_index(_bars(spark, data_dir))
+
+
 def volatility_series_job(spark, data_dir):
     """Pooled volatility series with its level and 1- and 5-row returns."""
     return (volatility_series(_bars(spark, data_dir)).drop("_next_ts"))
@@ -310,7 +318,9 @@ def readiness_report_job(spark, data_dir):
     absent or empty table reports zeros and false flags."""
     try:
         bars = read_table(spark, data_dir, "bars")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([(0, 0, 0, 0, 0, len(S.FEATURE_COLUMNS), False, False)], READINESS_SCHEMA)
     if bars.limit(1).count() == 0:
         return spark.createDataFrame([(0, 0, 0, 0, 0, len(S.FEATURE_COLUMNS), False, False)], READINESS_SCHEMA)
@@ -333,12 +343,17 @@ READINESS_SCHEMA = ("rows bigint, symbols bigint, clean_rows bigint, training_ro
 
 # ----------------------------------------------------------------- the model
 
-def _fs_fingerprint(spark: SparkSession, path: str) -> str:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    return f"{fs.makeQualified(p).toString()}|{st.getLen()}|{st.getModificationTime()}"
+def _files_digest(spark: SparkSession, path: str) -> str:
+    """Changes with any file of a stored table, however deep in its folder."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files, digest = p.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(p, True), hashlib.sha1()
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    for name in sorted(found):
+        digest.update(name.encode())
+    return digest.hexdigest()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -349,8 +364,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on a data folder's bars is stored."""
-    key = hashlib.sha1(_fs_fingerprint(spark, table_path(data_dir, "bars")).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tidemark/models/{key}"
+    return f"{checkpoint_root(spark)}/tidemark/models/{_files_digest(spark, table_path(data_dir, 'bars'))[:16]}"
 
 
 def train_forecaster_job(spark, data_dir):
@@ -376,6 +390,11 @@ def forecast_latest_job(spark, data_dir):
     return (T.forecast(_bars(spark, data_dir), model, names))
 
 
+def walk_forward_backtest_job(spark, data_dir):
+    """The forecaster refitted on the past again and again, judged on the bars that followed."""
+    return walk_forward(_bars(spark, data_dir), work_dir(spark, "backtest"))
+
+
 def score_saved_model_job(spark, data_dir):
     """Predictions of the stored model for every tradable feature row."""
     model, names = stored_model(spark, data_dir)
@@ -383,13 +402,22 @@ def score_saved_model_job(spark, data_dir):
     return (T.score(model, names, f).select(*KEYS, "prediction"))
 
 
-def per_symbol_holdout_metrics_job(spark, data_dir):
-    """The stored model's validation error per symbol."""
+def _scored_holdout(spark, data_dir):
+    """The stored model's predictions for its own validation rows."""
     model, names = stored_model(spark, data_dir)
     rows = spark.read.parquet(f"{model_path(spark, data_dir)}/{T.TRAINING_TABLE_DIR}")
-    val = T.holdout_split(rows).filter(F.col("is_validation"))
-    scored = T.score(model, names, val)
-    return (T.regression_metrics(scored, S.LABEL_COLUMN, "prediction", by=["symbol"]))
+    return T.score(model, names, T.holdout_split(rows).filter(F.col("is_validation")))
+
+
+def per_symbol_holdout_metrics_job(spark, data_dir):
+    """The stored model's validation error per symbol."""
+    return T.regression_metrics(_scored_holdout(spark, data_dir), S.LABEL_COLUMN, "prediction", by=["symbol"])
+
+
+def holdout_error_bars_job(spark, data_dir):
+    """How far the stored model's validation r2 and rmse could differ by chance."""
+    scored = _scored_holdout(spark, data_dir).select("ts", S.LABEL_COLUMN, "prediction")
+    return error_bars(materialize(scored))
 
 
 def align_scoring_features_job(spark, data_dir):
@@ -427,7 +455,7 @@ def new_bars_job(spark, data_dir):
 
 def ingest_quotes_job(spark, data_dir, store_path: str | None = None):
     """Run-by-run ingest: appends accepted runs' new bars to a bar store,
-    stores each payload's status beside it and returns the appended bars.  A
+    stores each payload's status beside it once and returns the appended bars.  A
     bar is new if it is later than its symbol's bars in both tables, so a
     second run into the same store adds nothing."""
     store = store_path or work_dir(spark, "bar-store")
@@ -436,7 +464,8 @@ def ingest_quotes_job(spark, data_dir, store_path: str | None = None):
     status, appended = G.run_appends(read_table(spark, data_dir, "quote_payloads"),
                                      read_table(spark, data_dir, "watchlist"), known)
     appended = materialize(appended)
-    status.write.mode("append").parquet(f"{store}-status")
+    known = read_if_present(spark, f"{store}-status", "fetch_id long")
+    status.join(known, "fetch_id", "left_anti").write.mode("append").parquet(f"{store}-status")
     G.append_to_store(appended, store)
     return appended
 
@@ -475,11 +504,21 @@ def stale_symbol_report_job(spark, data_dir, now: datetime = EXAMPLE_RUN_TIME):
                            _bars(spark, data_dir), now)
 
 
+def find_history_gaps_job(spark, data_dir):
+    """Time ranges inside the stored histories where trading was planned but no bar is stored."""
+    return U.history_gaps(read_table(spark, data_dir, "sessions"), _bars(spark, data_dir))
+
+
 def forecast_accuracy_by_hour_job(spark, data_dir):
     """How far stored forecasts missed the next bar's return, per symbol and hour of day."""
     return M.forecast_accuracy(read_table(spark, data_dir, "forecasts"), _bars(spark, data_dir))
 
 
+def audit_forecast_inputs_job(spark, data_dir):
+    """Whether each stored forecast started from the newest bar known to it, at that bar's close."""
+    return M.forecast_inputs(read_table(spark, data_dir, "forecasts"), _bars(spark, data_dir))
+
+
 def feature_drift_report_job(spark, data_dir):
     """How far each model feature has shifted on the latest day of bars."""
     return M.feature_drift(_bars(spark, data_dir))

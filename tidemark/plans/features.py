@@ -49,29 +49,29 @@ def indicator_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, incl
 
 def build_features(bars: DataFrame, include_target: bool = True, layout: SeriesLayout = DEFAULT_LAYOUT,
                    keep_match_ts: bool = False, only_tradable: bool = False,
-                   keep_next_ts: bool = False) -> DataFrame:
+                   keep_next_ts: bool = False, extra=()) -> DataFrame:
     """symbol, seq, ts, the 59 features in model order and, with
     ``include_target``, target_return.  Context symbols stay in the output
     unless ``only_tradable`` (they still feed the context series);
     ``keep_next_ts`` adds next_ts, the time of the bar that target_return looks
-    ahead to.
+    ahead to; ``extra`` names further numeric columns of ``bars`` to carry along.
     Non-finite values come out as null."""
-    numbered, stats = number_bars(bars, layout, with_stats=True)
+    numbered, stats = number_bars(bars, layout, True, extra)
     if only_tradable:
         numbered = numbered.filter(is_tradable("symbol"))
     ind = indicator_frame(bars, layout, include_target, numbered=numbered, stats=stats, keep_next_ts=keep_next_ts)
-    return with_context(ind, bars, layout, include_target, keep_match_ts, keep_next_ts)
+    return with_context(ind, bars, layout, include_target, keep_match_ts, keep_next_ts, extra)
 
 
 def with_context(indicators: DataFrame, bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, include_target: bool = False,
-                 keep_match_ts: bool = False, keep_next_ts: bool = False) -> DataFrame:
+                 keep_match_ts: bool = False, keep_next_ts: bool = False, extra=()) -> DataFrame:
     """Completes rows of per-symbol indicators to feature rows: market and
     volatility context from ``bars`` as of each row's time, and the calendar."""
     series = context_series(bars, layout)
     ctx = attach_context(indicators, market_of(series), volatility_of(series), keep_match_ts)
     ctx = ctx.select("*", *I.calendar_columns("ts"))
     cols = [F.col(c) for c in KEY_COLUMNS]
-    cols += [finite_or_null(c).alias(c) for c in S.FEATURE_COLUMNS]
+    cols += [finite_or_null(F.col(c).cast("double")).alias(c) for c in (*S.FEATURE_COLUMNS, *extra)]
     if include_target:
         cols.append(finite_or_null(S.LABEL_COLUMN).alias(S.LABEL_COLUMN))
     if keep_match_ts:
@@ -81,15 +81,15 @@ def with_context(indicators: DataFrame, bars: DataFrame, layout: SeriesLayout =
     return ctx.select(*cols)
 
 
-def latest_features(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+def latest_features(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, extra=()) -> DataFrame:
     """The features of each tradable symbol's last clean bar, computed from the
     recent end of its series; context and calendar are attached to these rows
     only."""
-    recent, skipped = recent_bars(bars.filter(is_tradable("symbol")))
-    numbered, stats = number_bars(recent, layout, with_stats=True)
+    recent, skipped = recent_bars(bars.filter(is_tradable("symbol")), extra=extra)
+    numbered, stats = number_bars(recent, layout, True, extra)
     ind = indicator_frame(recent, layout, include_target=False, numbered=numbered, stats=stats)
     ind = join_small(ind.filter(F.col("seq") == F.col(SERIES_ROWS)), skipped, on="symbol")
-    return with_context(ind.withColumn("seq", F.col("seq") + F.col("skipped")), bars, layout)
+    return with_context(ind.withColumn("seq", F.col("seq") + F.col("skipped")), bars, layout, extra=extra)
 
 
 def latest_feature_rows(features: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def validate_bars_table(spark: SparkSession, path: str) -> DataFrame:
     and its row count.  An absent table lacks every column and has 0 rows."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([(False, list(S.REQUIRED_BAR_COLUMNS), 0)], VALIDATION_SCHEMA)
     present = set(df.columns)
     missing = [c for c in S.REQUIRED_BAR_COLUMNS if c not in present]
