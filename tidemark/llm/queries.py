@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score of each document, learnt without a quarter of them."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
     model = toxicity.learn(docs.filter(~held_out()), labels.filter(~held_out()))
-    return toxicity.score(docs, model).withColumn("held_out", held_out())
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:

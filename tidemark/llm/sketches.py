@@ -75,7 +75,8 @@ def with_next(docs: DataFrame, target: int = 32 << 20) -> tuple[DataFrame, Windo
     places = F.array_compact(F.array(place(part, 0, True), F.when(starts, place(part - 1, 0, False)),
                                      F.when(F.col("doc_id").eqNullSafe(least), place(F.lit(parts - 1), 1, False))))
     placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(places).alias("p"))
-    return (placed.select("doc_id", "text", "p.*"),
+    # One range for each task: hashing the ranges would give some tasks several.
+    return (placed.select("doc_id", "text", "p.*").repartitionById(parts, "part"),
             Window.partitionBy("part").orderBy("turn", F.col("doc_id").asc_nulls_first(), "text"))
 
 
