@@ -30,7 +30,7 @@ from tidemark.llm.frames import map_batches, stored, texts
 
 PIECE_ENDS = 32_768         # token ends in a full piece
 BATCH_TOKENS = 400_000      # about as many tokens are held or merged at a time
-REMEMBERED_WORDS = 150_000  # whose ids a worker keeps, for each tokenizer
+REMEMBERED_WORDS = 300_000  # whose ids a worker keeps, for each tokenizer
 KNOWN_PAIRS = 1 << 19       # most id pairs whose counts every task holds; the others are joined
 
 
