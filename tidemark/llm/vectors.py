@@ -9,7 +9,10 @@ pairs are followed to the next level, and to exact cosines at the bottom.
 
 Equal vectors are compared once.  A pair of blocks returns how many links each
 vector has and a set of links that spans them, never all links, so a large
-group of near copies costs comparisons but no rows."""
+group of near copies costs comparisons but no rows.
+
+Blocks meet by bands of neighbouring blocks: a task compares two whole bands,
+so a block is copied once per band and not once per block it is compared with."""
 
 from __future__ import annotations
 
@@ -27,6 +30,8 @@ from tidemark.llm.frames import map_batches, stored
 MARGIN = 1e-6  # added to distance bounds for rounding
 ROUNDING = 1e-5  # allowed to single-precision cosines in these bounds
 TOP_CELLS = 256
+BANDS = 16  # a block is sent to at most this many tasks,
+BAND_BLOCKS = 64  # unless bands would hold more blocks than this
 
 
 @dataclass
@@ -184,29 +189,49 @@ def _block_links(placed: DataFrame, cells: dict, pivots: np.ndarray, cosine: flo
     width = F.create_map(*[F.lit(x) for c in cells for x in (c, len(blocks[c]))])
     dealt = placed.withColumn("block", deal[F.col("cell")] + F.pmod(F.xxhash64("node"), width[F.col("cell")]).cast("int"))
 
+    side = band_size(first)
+    partners = {c: frozenset(p) for c, p in partners.items()}
+
     def plant(group: pd.DataFrame) -> pd.DataFrame:
         units = _units(group["v"].tolist())
         order, levels = cover_tree(units, least_radius=0.25)
         held = pickle.dumps((units[order], [vars(x) for x in levels], group["node"].to_numpy()[order], group["copies"].to_numpy()[order]))
-        mine = int(group["block"].iloc[0])
-        pairs = [(min(mine, b), max(mine, b)) for b in partners[int(group["cell"].iloc[0])]]
-        return pd.DataFrame({"low": [p[0] for p in pairs], "high": [p[1] for p in pairs], "block": mine, "tree": held})
+        mine, cell = int(group["block"].iloc[0]), int(group["cell"].iloc[0])
+        pairs = band_pairs(mine, partners[cell], side)
+        return pd.DataFrame({"low": [p[0] for p in pairs], "high": [p[1] for p in pairs], "block": mine, "cell": cell, "tree": held})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        a, b = (pickle.loads(group["tree"].iloc[i]) for i in (0, len(group) - 1))
-        pairs = close_pairs(a[0], [Level(**x) for x in a[1]], b[0], [Level(**x) for x in b[1]], cosine)
-        if len(group) == 1:
-            if group["low"].iloc[0] != group["high"].iloc[0]:
-                return pd.DataFrame({"node": [], "other": [], "n": []}, dtype="int64")
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-            node, copies, both = a[2], a[3], pairs
-        else:
-            node, copies = np.concatenate([a[2], b[2]]), np.concatenate([a[3], b[3]])
-            pairs = pairs + [0, len(a[2])]
-            both = np.concatenate([pairs, pairs[:, ::-1]])
-        n = np.bincount(both[:, 0], copies[both[:, 1]], len(node)).astype(np.int64)
-        linked = n > 0
-        return pd.DataFrame({"node": node, "other": node[spanning(len(node), pairs)], "n": n})[linked]
-
-    trees = dealt.groupBy("block").applyInPandas(plant, "low int, high int, block int, tree binary")
+        low, high = int(group["low"].iloc[0]), int(group["high"].iloc[0])
+        trees = {b: pickle.loads(t) for b, t in zip(group["block"], group["tree"])}
+        found = [_links_between(trees[a], trees[b], a == b, cosine) for a, cell in zip(group["block"], group["cell"]) if a // side == low
+                 for b in trees if b // side == high and a <= b and b in partners[cell]]
+        return pd.concat(found) if found else pd.DataFrame({"node": [], "other": [], "n": []}, dtype="int64")
+
+    trees = dealt.groupBy("block").applyInPandas(plant, "low int, high int, block int, cell int, tree binary")
     return trees.groupBy("low", "high").applyInPandas(compare, "node long, other long, n long")
+
+
+def band_size(blocks: int) -> int:
+    """How many neighbouring blocks form a band."""
+    return max(1, min(BAND_BLOCKS, -(-blocks // BANDS)))
+
+
+def band_pairs(block: int, partners, side: int) -> list[tuple[int, int]]:
+    """The pairs of bands in which a block meets its partners."""
+    mine = block // side
+    return sorted({(min(mine, b // side), max(mine, b // side)) for b in partners})
+
+
+def _links_between(a: tuple, b: tuple, same: bool, cosine: float) -> pd.DataFrame:
+    """node, other and n for the links between two blocks, or inside one."""
+    pairs = close_pairs(a[0], [Level(**x) for x in a[1]], b[0], [Level(**x) for x in b[1]], cosine)
+    if same:
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        node, copies, both = a[2], a[3], pairs
+    else:
+        node, copies = np.concatenate([a[2], b[2]]), np.concatenate([a[3], b[3]])
+        pairs = pairs + [0, len(a[2])]
+        both = np.concatenate([pairs, pairs[:, ::-1]])
+    n = np.bincount(both[:, 0], copies[both[:, 1]], len(node)).astype(np.int64)
+    linked = n > 0
+    return pd.DataFrame({"node": node, "other": node[spanning(len(node), pairs)], "n": n})[linked]
