@@ -31,7 +31,7 @@ BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Marks that form one pre-token of their own after a word (an apostrophe may not).
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-MEMO_CHUNKS = 600_000  # distinct chunks remembered by one worker
+MEMO_CHUNKS = 300_000  # distinct chunks remembered by one worker
 MEMO_CHARS = 64        # longer chunks are encoded anew each time
 
 
