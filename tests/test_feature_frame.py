@@ -5,7 +5,7 @@ its null profile shows the warm-up rows."""
 import pytest
 
 from tidemark import settings as S
-from tidemark.operators.layout import SeriesLayout
+from tidemark.operators.layout import SeriesLayout, with_chunks
 from tidemark.plans import catalog
 from tidemark.plans.features import build_features, latest_feature_rows, latest_features
 
@@ -58,3 +58,9 @@ def test_latest_features_are_the_last_rows_of_the_frame(spark, small_dir):
     want = latest_feature_rows(build_features(bars, include_target=False, only_tradable=True)).toPandas()
     problems = diff(latest_features(bars, layout).toPandas(), want)
     assert not problems, problems
+
+
+def test_a_task_holds_a_bounded_part_of_a_long_series(spark):
+    rows = spark.range(1, 120_001).selectExpr("'AAA' AS symbol", "id AS seq", "120000L AS series_rows")
+    parts = with_chunks(rows, "seq", 199).groupBy("_chunk").count().collect()
+    assert len(parts) == 3 and max(r["count"] for r in parts) <= 50_200

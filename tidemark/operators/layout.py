@@ -35,7 +35,7 @@ class SeriesLayout:
     seeds (at least 256 rows)."""
 
     cell_rows: int = 2_000_000
-    chunk_rows: int = 250_000
+    chunk_rows: int = 50_000
 
     def __post_init__(self):
         if self.chunk_rows < 256:
