@@ -10,6 +10,7 @@ from tidemark.operators.clean import number_bars
 from tidemark.operators.layout import SeriesLayout, bounded_windows
 from tidemark.operators.recurrences import _ewm
 from tidemark.operators.rolling import _frames
+from tidemark.plans.catalog import recurrence_frame
 from tidemark.plans.features import build_features
 
 from tests.helpers import bars_df, by_seq, hourly
@@ -162,3 +163,13 @@ def test_rolling_statistics_equal_single_frames():
                     want["std"] = 0.0 if (frame == frame[0]).all() else (frame - frame[0]).std(ddof=1)
                 for k, v in want.items():
                     assert got[k][i] == pytest.approx(v, rel=1e-9) if len(frame) == n else np.isnan(got[k][i])
+
+
+def test_carried_recurrences_equal_those_of_one_chunk(spark):
+    # Made-up prices; the second run cuts the series into three chunks.
+    bars = bars_df(spark, hourly("AAA", [100 + 10 * np.sin(i / 7) + i % 5 for i in range(700)]))
+    names = ["macd_signal", "rsi_14"]
+    whole, cut = recurrence_frame(bars, names), recurrence_frame(bars, names, SeriesLayout(chunk_rows=256))
+    assert cut.columns == ["symbol", "seq", "ts", "series_rows", "true_range", *names]
+    for a, b in zip(by_seq(whole, names), by_seq(cut, names), strict=True):
+        approx(a, b)

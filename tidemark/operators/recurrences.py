@@ -45,6 +45,7 @@ def _state_alphas() -> dict[str, float]:
 
 STATE_ALPHAS = _state_alphas()
 STATES = tuple(STATE_ALPHAS)
+START = "_start"
 
 # Output columns and the first position at which each is shown.
 OUTPUT_FIRST_SEQ = {
@@ -205,24 +206,24 @@ def chunk_start_states(df: DataFrame, keys: Sequence[str], seq: str,
 
 
 def add_recurrences(windowed: DataFrame, starts: DataFrame | None, keys: Sequence[str], seq: str,
-                    rolling: bool = False) -> DataFrame:
+                    rolling: bool = False, layout: SeriesLayout = DEFAULT_LAYOUT, outputs: Sequence[str] = OUTPUTS) -> DataFrame:
     """Step 3: adds the recurrence outputs to rows that carry ``_chunk``,
     ``close``, ``close_delta`` (close minus previous close, null at the first
     row) and ``true_range``; ``starts`` (None when every series fits in one
     chunk) gives the carried start states.  Rows of one chunk are processed
-    together.  With ``rolling`` the rows also carry the chunk's look-back halo
+    together, so a chunk's start states come with its first row only, and
+    ``outputs`` names the recurrences to return.  With ``rolling`` the rows also carry the chunk's look-back halo
     (``_halo``), the rolling-frame statistics are added too, and halo rows
     are dropped."""
     d = windowed
     if starts is not None:
-        d = d.join(starts, on=list(keys) + [CHUNK], how="left")
-    else:
-        d = d.withColumns({f"_start_{s}": F.lit(None).cast("double") for s in STATES})
-    new_cols = list(OUTPUTS) + (list(ROLLING_OUTPUTS) if rolling else [])
-    in_fields = [f for f in d.schema.fields if not f.name.startswith("_start_") and f.name != HALO]
+        carried = starts.select(*keys, CHUNK, F.array(*[f"_start_{s}" for s in STATES]).alias(START))
+        first_row = (F.col(seq) - 1) % layout.chunk_rows == 0
+        d = d.join(carried, on=list(keys) + [CHUNK], how="left").withColumn(START, F.when(first_row, F.col(START)))
+    new_cols = list(outputs) + (list(ROLLING_OUTPUTS) if rolling else [])
+    in_fields = [f for f in d.schema.fields if f.name not in (START, HALO)]
     out_schema = StructType(in_fields + [StructField(n, DoubleType(), True) for n in new_cols])
     out_names = [f.name for f in out_schema.fields]
-    start_cols = [f"_start_{s}" for s in STATES]
     has_halo = HALO in d.columns
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -242,15 +243,12 @@ def add_recurrences(windowed: DataFrame, starts: DataFrame | None, keys: Sequenc
         if int(first[CHUNK]) == 0:
             start = None
         else:
-            start = {name: float(first[f"_start_{name}"]) for name in STATES}
+            start = dict(zip(STATES, map(float, first[START])))
         states = run_states(pdf["close"].to_numpy(dtype="float64"), pdf["close_delta"].to_numpy(dtype="float64"),
                             pdf["true_range"].to_numpy(dtype="float64"), s, start)
         res = outputs_from_states(states, s)
         res.update(roll)
-        pdf = pdf.drop(columns=start_cols)
-        for name in new_cols:
-            pdf[name] = res[name]
-        return pdf[out_names]
+        return pdf.assign(**{name: res[name] for name in new_cols})[out_names]
 
     out = d.groupBy(*keys, CHUNK).applyInPandas(run, out_schema)
     return out.select(*[F.when(~F.isnan(F.col(n)), F.col(n)).alias(n) if n in new_cols else F.col(f"`{n}`")

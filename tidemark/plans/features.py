@@ -43,7 +43,7 @@ def indicator_frame(bars: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, incl
     w = chunk_window(["symbol"], "seq")
     windowed = chunked.select("*", *I.offset_columns(w, include_target), *([F.lead("ts", 1).over(w).alias(NEXT_TS)] if keep_next_ts else []))
     starts = recurrence_starts(numbered, stats, layout)
-    out = add_recurrences(windowed, starts, ["symbol"], "seq", rolling=True)
+    out = add_recurrences(windowed, starts, ["symbol"], "seq", rolling=True, layout=layout)
     return out.drop(CHUNK, "close_delta")
 
 
